@@ -64,7 +64,7 @@ def grid_cells(population: DataFrame, keys=("model_type",), points: int = config
     sums = sums or {}
     last = points - 1
     span = population.groupBy(*keys).agg(F.min("score").alias("_s0"), F.max("score").alias("_s1"),
-                                          F.count("*").alias("_N"), F.sum("bad_flag").alias("_NB"))
+                                          F.count("*").alias("_pop_n"), F.sum("bad_flag").alias("_pop_bad"))
     s0, s1, s = F.col("_s0"), F.col("_s1"), F.col("score")
     guess = F.when(s1 > s0, F.floor((s - s0) / (s1 - s0) * last)).otherwise(F.lit(last)).cast("int")
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(last))
@@ -78,7 +78,7 @@ def grid_cells(population: DataFrame, keys=("model_type",), points: int = config
                .agg(F.count("*").alias("_n"), F.sum("bad_flag").alias("_nb"),
                     *[F.sum(c).alias(f"_sum_{name}") for name, c in sums.items()],
                     *[F.count_if(c.isNull()).alias(f"_null_{name}") for name, c in sums.items()]))
-    grid = span.select(*keys, "_s0", "_s1", "_N", "_NB",
+    grid = span.select(*keys, "_s0", "_s1", "_pop_n", "_pop_bad",
                        F.explode(F.sequence(F.lit(0), F.lit(last))).alias("grid_index"))
     grid = grid.withColumn("cutoff", _grid_cutoff(F.col("grid_index"), s0, s1, points))
     down = Window.partitionBy(*keys).orderBy(F.desc("grid_index")).rowsBetween(
@@ -86,7 +86,7 @@ def grid_cells(population: DataFrame, keys=("model_type",), points: int = config
     whole = Window.partitionBy(*keys)
     joined = grid.join(counted.withColumnRenamed("_cell", "grid_index"), [*keys, "grid_index"], "left")
     out = joined.select(
-        *keys, F.col("grid_index").cast("int").alias("grid_index"), "cutoff", "_N", "_NB",
+        *keys, F.col("grid_index").cast("int").alias("grid_index"), "cutoff", "_pop_n", "_pop_bad",
         F.coalesce(F.sum("_n").over(down), F.lit(0)).cast("long").alias("approved_count"),
         F.coalesce(F.sum("_nb").over(down), F.lit(0)).alias("_approved_bad"),
         *[F.sum(f"_sum_{name}").over(down).alias(f"approved_{name}") for name in sums],
@@ -100,7 +100,7 @@ def cutoff_curve(population: DataFrame, keys=("model_type",),
     """cutoff_lookup at every point of the even grid over the population's score range."""
     keys = list(keys)
     g = grid_cells(population, keys, points)
-    approved, n, nb = F.col("approved_count"), F.col("_N"), F.col("_NB")
+    approved, n, nb = F.col("approved_count"), F.col("_pop_n"), F.col("_pop_bad")
     return g.select(*keys, "grid_index", "cutoff",
                     (approved / n).alias("approval_rate"),
                     F.when(approved > 0, F.col("_approved_bad") / approved).alias("bad_rate"),
@@ -187,7 +187,7 @@ def profit_curve(population: DataFrame, avg_loan_amnt: float = config.AVG_LOAN_A
     mean = F.when(approved > 0, F.col("approved_rr") / approved)
     mean = _fail_if(F.col("_nulls_rr") > 0, "population has a NULL return rate", mean)
     return g.select(*keys, "grid_index", "cutoff", "approved_count",
-                    (approved / F.col("_N")).alias("approval_rate"),
+                    (approved / F.col("_pop_n")).alias("approval_rate"),
                     mean.alias("mean_return"),
                     (mean * F.lit(float(avg_loan_amnt)) * approved).alias("expected_annual_profit"))
 
