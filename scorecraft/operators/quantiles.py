@@ -48,6 +48,8 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
         base = base.withColumn("_g", F.lit(0))
     accuracy = int(math.ceil(1.0 / relative_error))
     margin = 2.0 * relative_error
+    # A sketch bracket needs a margin of many ranks: 2 * relative_error * n >= 20.
+    small_group = max(int(small_group), int(math.ceil(10.0 / relative_error)))
     lo_probs = [max(0.0, p - margin) for p in probs]
     hi_probs = [min(1.0, p + margin) for p in probs]
     approx_probs = sorted(set(lo_probs + hi_probs))

@@ -155,10 +155,11 @@ def _match_sql(var: str, value: str, alias: str) -> str:
 
 
 def _lookup_sql(var: str, value: str, field: str, unmatched: str) -> str:
-    """A bin field of a value from the scorecard_bins table, as a correlated subquery."""
-    return f"""COALESCE(CASE WHEN {value} IS NULL THEN (SELECT max({field}) FROM scorecard_bins m
+    """A bin field of a value from the scorecard_bins table, as a correlated subquery.
+    Where bins overlap, the one with the lowest bin_id holds the value."""
+    return f"""COALESCE(CASE WHEN {value} IS NULL THEN (SELECT arg_min({field}, bin_id) FROM scorecard_bins m
                                          WHERE m.variable = '{var}' AND m.kind = 'missing')
-                       ELSE (SELECT max({field}) FROM scorecard_bins b WHERE b.variable = '{var}'
+                       ELSE (SELECT arg_min({field}, b.bin_id) FROM scorecard_bins b WHERE b.variable = '{var}'
                              AND {_match_sql(var, value, 'b')}) END, {unmatched})"""
 
 

@@ -129,8 +129,8 @@ class Scorecard:
         return expr.otherwise(unmatched(False))
 
     def woe(self, variable: str, value) -> Column:
-        """WOE of the bin holding `value`: ranges are [lo, hi), a value on a split
-        point goes to the upper bin; NULL takes the missing bin's WOE (0 if there
+        """WOE of the bin holding `value` (the lowest bin_id where bins overlap):
+        ranges are [lo, hi), a value on a split point goes to the upper bin; NULL takes the missing bin's WOE (0 if there
         is none); an unseen category, empty text included, takes 0."""
         return self._lookup(variable, value, lambda b: b.woe,
                             lambda missing: F.lit(0.0)).cast("double")
