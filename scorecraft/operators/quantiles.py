@@ -8,10 +8,10 @@ without that buffer:
 1. Repeated values collapse to (value, weight) pairs, combined map-side.
 2. `percentile_approx` brackets each wanted rank within a small rank band
    (groups of at most `small_group` values use their whole range).
-3. Values below a bracket collapse into one weight; only values inside the
-   bracket are sorted (a spillable window), which finds the exact order
-   statistics. A bracket that misses its rank stops the job instead of
-   returning a wrong value.
+3. Small groups are sorted once (a spillable window) and every wanted rank is
+   picked from that order. In large groups, values below a bracket collapse
+   into one weight and only values inside the bracket are sorted. A bracket
+   that misses its rank stops the job instead of returning a wrong value.
 """
 
 from __future__ import annotations
@@ -73,19 +73,37 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
              .withColumn("_frac", pos - F.floor(pos)))
 
     weighted = base.groupBy(*gk, "_v").agg(F.count("*").alias("_w"))
-    joined = (weighted.join(bands, gk)
+    targets = bands.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac", "_lo", "_hi")
+    small = F.col("_n") <= small_group
+
+    # Small groups: sort each group once and pick every target rank from it.
+    whole = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    small_keys = stats.where(small).select(*gk)
+    ranked_small = (weighted.join(small_keys, gk, "left_semi")
+                    .withColumn("_end", F.sum("_w").over(whole))
+                    .withColumn("_start", F.col("_end") - F.col("_w"))
+                    .withColumnRenamed("_v", "_b"))
+    picked_small = ranked_small.join(targets.where(small), gk).where(
+        ((F.col("_start") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_end")))
+        | ((F.col("_start") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_end"))))
+
+    # Large groups: only values inside each bracket are sorted; values below it
+    # collapse into one weight per (group, p).
+    joined = (weighted.join(targets.where(~small), gk)
               .where(F.col("_v") <= F.col("_hi"))
               .withColumn("_b", F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))))
     collapsed = joined.groupBy(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac", "_b").agg(
         F.sum("_w").alias("_w"))
     order = Window.partitionBy(*gk, "p").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (collapsed.withColumn("_end", F.sum("_w").over(order))
-              .withColumn("_start", F.col("_end") - F.col("_w")))
+    ranked_large = (collapsed.withColumn("_end", F.sum("_w").over(order))
+                    .withColumn("_start", F.col("_end") - F.col("_w")))
 
     def holds(t: str) -> Column:
         return F.col("_b").isNotNull() & (F.col("_start") <= F.col(t)) & (F.col(t) < F.col("_end"))
 
+    cols = [*gk, "p", "_n", "_frac", "_t_lo", "_t_hi", "_b", "_start", "_end"]
+    ranked = picked_small.select(*cols).unionByName(ranked_large.select(*cols))
     picked = ranked.groupBy(*gk, "p").agg(
         F.first("_n").alias("n"), F.first("_frac").alias("_frac"),
         F.max(F.when(holds("_t_lo"), F.col("_b"))).alias("_v_lo"),
