@@ -267,3 +267,37 @@ def test_scoring_needs_no_shuffle(spark):
     df = spark.range(100).select(F.col("id").cast("string").alias("id"), (F.col("id") / 3).alias("x"))
     plan = apply_scorecard(df, card)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and math.isfinite(1.0)
+
+
+def test_best_merge_matches_exhaustive_search():
+    import itertools
+    from scorecraft.operators.binning import _iv_terms, best_merge
+    rng = np.random.default_rng(7)
+    for _ in range(20):
+        n = [int(v) for v in rng.integers(5, 40, 7)]
+        nb = [int(rng.integers(0, k + 1)) for k in n]
+        G, B = sum(n) - sum(nb), sum(nb)
+        if G == 0 or B == 0:
+            continue
+        best = None
+        for cuts in itertools.chain.from_iterable(itertools.combinations(range(1, 7), r) for r in range(7)):
+            bounds = [0, *cuts, 7]
+            segs = list(zip(bounds, bounds[1:]))
+            ok, rates, total = True, [], 0.0
+            for i, j in segs:
+                t, b = sum(n[i:j]), sum(nb[i:j])
+                if t < 20 or b == 0 or b == t:
+                    ok = False
+                    break
+                rates.append(b / t)
+                total += _iv_terms(t - b, b, G, B)[1]
+            up = all(a <= c for a, c in zip(rates, rates[1:]))
+            down = all(a >= c for a, c in zip(rates, rates[1:]))
+            if ok and (up or down) and (best is None or total > best + 1e-12):
+                best = total
+        got = best_merge(n, nb, 20)
+        total = sum(_iv_terms(sum(n[i:j]) - sum(nb[i:j]), sum(nb[i:j]), G, B)[1] for i, j in got)
+        if best is None:
+            assert got == [(0, 7)]
+        else:
+            assert total == pytest.approx(best, abs=1e-12)
