@@ -72,3 +72,42 @@ scored AS (
          s.bad_flag, s.int_rate, s.recoveries, s.total_pymnt,
          CASE WHEN s.vintage = 2014 THEN 'valid' ELSE 'oot' END AS split
   FROM scored0 s LEFT JOIN edges e ON s.model_type = e.model_type)"""
+
+
+def psi_sql(expected: str, actual: str, keys, actual_keys) -> str:
+    """CTEs ending in `pfin` (actual keys, psi, band, n_bins, n_actual) of the PSI of
+    `expected` (keys, x) against `actual` (actual keys, x), 10 buckets."""
+    g, a = list(keys), list(actual_keys)
+    G, A = ", ".join(g), ", ".join(a)
+
+    def on(left, right, cols):
+        return " AND ".join(f"{left}.{c} = {right}.{c}" for c in cols)
+
+    def probs(m):
+        return ", ".join(f"CAST({i} AS DOUBLE) / {m}" for i in range(m + 1))
+
+    edges = ", ".join(f"list_sort(list_distinct(quantile_cont(x, [{probs(m)}]))) AS e{m}" for m in range(10, 1, -1))
+    pick = ", ".join(f"CASE WHEN len(e{m}) >= 3 THEN e{m}[2:len(e{m}) - 1] END" for m in range(10, 1, -1))
+    return f"""pe AS (SELECT {G}, x FROM ({expected}) WHERE x IS NOT NULL),
+pstat AS (SELECT {G}, count(DISTINCT x) AS nd, count(*) AS ne, list_sort(list(DISTINCT x)) AS vals, {edges}
+          FROM pe GROUP BY {G}),
+pcut AS (SELECT {G}, ne, CASE WHEN nd <= 1 THEN NULL WHEN nd <= 10 THEN vals[1:nd - 1]
+                         ELSE COALESCE({pick}) END AS cuts FROM pstat),
+pa AS (SELECT {A}, x FROM ({actual})),
+pag AS (SELECT {A}, count(x) AS na FROM pa GROUP BY {A}),
+pec AS (SELECT {", ".join(f"e.{k}" for k in g)}, len(list_filter(c.cuts, lambda q: q < e.x)) AS bin, count(*) AS ce
+        FROM pe e JOIN pcut c ON {on("e", "c", g)} WHERE c.cuts IS NOT NULL GROUP BY ALL),
+pac AS (SELECT {", ".join(f"t.{k}" for k in a)}, len(list_filter(c.cuts, lambda q: q < t.x)) AS bin, count(*) AS ca
+        FROM pa t JOIN pcut c ON {on("t", "c", g)} WHERE c.cuts IS NOT NULL AND t.x IS NOT NULL GROUP BY ALL),
+pgrid AS (SELECT {", ".join(f"p.{k}" for k in a)}, p.na, c.ne, unnest(range(0, len(c.cuts) + 1)) AS bin
+          FROM pag p JOIN pcut c ON {on("p", "c", g)} WHERE c.cuts IS NOT NULL),
+pcell AS (SELECT p.*, greatest(COALESCE(e.ce, 0) / p.ne, 1e-6) AS es,
+                 greatest(CASE WHEN p.na > 0 THEN COALESCE(t.ca, 0) / p.na ELSE 0 END, 1e-6) AS ac
+          FROM pgrid p LEFT JOIN pec e ON {on("p", "e", g)} AND p.bin = e.bin
+          LEFT JOIN pac t ON {on("p", "t", a)} AND p.bin = t.bin),
+psum AS (SELECT {A}, sum((ac - es) * ln(ac / es)) AS psi FROM pcell GROUP BY {A}),
+pout AS (SELECT {", ".join(f"p.{k}" for k in a)}, COALESCE(s.psi, 0) AS psi,
+                CAST(CASE WHEN c.cuts IS NULL THEN 0 ELSE len(c.cuts) + 1 END AS INTEGER) AS n_bins, p.na AS n_actual
+         FROM pag p LEFT JOIN pcut c ON {on("p", "c", g)} LEFT JOIN psum s ON {on("p", "s", a)}),
+pfin AS (SELECT *, CASE WHEN psi < 0.10 THEN 'stable' WHEN psi < 0.25 THEN 'warning' ELSE 'alert' END AS band
+         FROM pout)"""

@@ -314,3 +314,19 @@ def develop_champion(spark: SparkSession, base: str, model_version: str = "champ
         df.unpersist()
     return spark.read.parquet(saved).join(ivs, "variable", "left").select(
         "model_version", "variable", "position", "coefficient", "label", "iv")
+
+
+def _text_iv_sql() -> str:
+    from scorecraft.plans.development import _TOP_CTE
+    return f"""WITH {LOANS_CTE}, {_BIN_CTE}, {_TOP_CTE},
+c AS (SELECT title_category, count(*) AS n, sum(bad_flag) AS n_bad, count(*) - sum(bad_flag) AS n_good
+      FROM categorized WHERE split = 'train' GROUP BY title_category),
+t AS (SELECT sum(n_bad) AS B, sum(n_good) AS G FROM c),
+tiv AS (SELECT 'emp_title_category' AS variable,
+               sum(CASE WHEN n_good > 0 AND n_bad > 0 THEN (n_good / G - n_bad / B) * ln((n_good / G) / (n_bad / B))
+                        ELSE 0 END) AS iv FROM c, t),
+allv AS (SELECT variable, sum(iv) AS iv FROM bt2 GROUP BY variable UNION ALL SELECT * FROM tiv)
+SELECT variable, iv, CAST(row_number() OVER (ORDER BY round(iv, 10) DESC, variable) AS INTEGER) AS rank FROM allv"""
+
+
+TEXT_IV_COMPARISON_SQL = _text_iv_sql()

@@ -188,3 +188,39 @@ used AS (SELECT *, lag(bad_rate) OVER (PARTITION BY model_type ORDER BY grade) A
 v AS (SELECT model_type, bool_and(prev IS NULL OR bad_rate >= prev) AS monotone, count(*) AS n FROM used GROUP BY ALL)
 SELECT m.model_type, COALESCE(v.monotone, true) AS monotone, CAST(COALESCE(v.n, 0) AS INTEGER) AS n_grades_used
 FROM (SELECT DISTINCT model_type FROM gt) m LEFT JOIN v ON m.model_type = v.model_type"""
+
+from scorecraft.plans.reference_sql import psi_sql  # noqa: E402
+
+_SCORE_PSI_CTE = f"""{LOANS_CTE}, {SCORED_CTE.strip()},
+{psi_sql("SELECT model_type, score AS x FROM scored WHERE vintage = 2014",
+         "SELECT model_type, score AS x FROM scored WHERE vintage = 2015", ["model_type"], ["model_type"])}"""
+
+SCORE_PSI_SQL = f"WITH {_SCORE_PSI_CTE}\nSELECT model_type, psi, band, n_bins FROM pfin"
+
+_NUMERIC = list(config.NUMERIC_FEATURES)
+_CASTS = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC)
+_LONG = (f"SELECT split, variable, x FROM (SELECT split, {_CASTS} FROM sample) "
+         f"UNPIVOT INCLUDE NULLS (x FOR variable IN ({', '.join(_NUMERIC)}))")
+FEATURE_PSI_SQL = f"""WITH {LOANS_CTE}, lg AS ({_LONG}),
+{psi_sql("SELECT variable, x FROM lg WHERE split = 'train'", "SELECT variable, x FROM lg WHERE split = 'oot'",
+         ["variable"], ["variable"])},
+miss AS (SELECT variable, avg(CASE WHEN x IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'train') AS mre,
+                avg(CASE WHEN x IS NULL THEN 1.0 ELSE 0.0 END) FILTER (WHERE split = 'oot') AS mra FROM lg GROUP BY ALL)
+SELECT f.variable, f.psi, f.band, f.n_bins, m.mre AS missing_rate_expected, m.mra AS missing_rate_actual
+FROM pfin f JOIN miss m ON f.variable = m.variable"""
+
+MODEL_SUMMARY_SQL = f"""WITH {_RANK_CTE}, {psi_sql("SELECT model_type, score AS x FROM scored WHERE vintage = 2014",
+                                                    "SELECT model_type, score AS x FROM scored WHERE vintage = 2015",
+                                                    ["model_type"], ["model_type"])}
+SELECT m.model_type, round(m.auc, 4) AS auc_oot, round(m.ks, 4) AS ks_oot, round(p.psi, 4) AS psi, m.n AS n_oot
+FROM m LEFT JOIN pfin p ON m.model_type = p.model_type WHERE m.split = 'oot'"""
+
+RELIABILITY_CURVE_SQL = f"""WITH {LOANS_CTE}, {SCORED_CTE.strip()},
+e AS (SELECT model_type, list_sort(list_distinct(quantile_cont(pd, [{", ".join(f"CAST({i} AS DOUBLE) / 10" for i in range(11))}]))) AS d
+      FROM scored WHERE pd IS NOT NULL GROUP BY ALL),
+e2 AS (SELECT model_type, CASE WHEN len(d) < 2 THEN [0.0, 1.0] ELSE d END AS e FROM e),
+b AS (SELECT s.model_type, s.pd, s.bad_flag, e2.e, greatest(len(list_filter(e2.e, lambda q: q < s.pd)), 1) AS bin
+      FROM scored s JOIN e2 ON s.model_type = e2.model_type WHERE s.pd IS NOT NULL)
+SELECT model_type, CAST(bin AS INTEGER) AS bin, any_value(e[bin]) AS lo, any_value(e[bin + 1]) AS hi,
+       avg(pd) AS mean_pd, avg(bad_flag) AS observed_rate, count(*) AS n
+FROM b WHERE pd >= e[1] AND bin <= len(e) - 1 GROUP BY model_type, bin"""

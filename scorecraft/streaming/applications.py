@@ -1,8 +1,11 @@
 """The application feed as a stream: scoring and monthly input drift.
 
-Deliveries are de-duplicated by request_id within an event-time watermark on
-received_at; `max_resend_delay` must exceed the longest delay of a redelivery
-(the feed's own lateness is at most 72 hours).
+A request is answered once, from its earliest delivery. Each micro-batch keeps
+the earliest delivery of every request in it and drops requests already
+handled, by an anti-join against a ledger of handled request ids partitioned
+by day of receipt; only days within `horizon_days` of the batch's earliest
+receipt are read, since redeliveries arrive within that horizon. Outputs are
+written per batch, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,27 +16,46 @@ from pyspark.sql import functions as F
 from scorecraft.operators import scoring, stability
 from scorecraft.plans import inputs
 from scorecraft.plans.serving import DRIFT_VARIABLES
-from scorecraft.sources import job_dir, table_path
+from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import APPLICATION_COLUMNS
 from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up
 
-MAX_RESEND_DELAY = "30 days"
+HORIZON_DAYS = 30
 
 
-def _feed(spark: SparkSession, folder: str, pattern: str, schema, max_files=None,
-          max_resend_delay: str = MAX_RESEND_DELAY) -> DataFrame:
-    return (file_stream(spark, folder, pattern, schema, max_files)
-            .withWatermark("received_at", max_resend_delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+def new_requests(spark: SparkSession, batch: DataFrame, ledger: str, horizon_days: int = HORIZON_DAYS):
+    """Earliest delivery of each request of the batch not yet handled, with its day of receipt."""
+    firsts = scoring.first_deliveries(batch).withColumn("received_day", F.to_date("received_at")).cache()
+    if exists(spark, ledger):
+        low = firsts.agg(F.min("received_day")).collect()[0][0]
+        if low is not None:
+            seen = (spark.read.parquet(ledger)
+                    .where(F.col("received_day") >= F.date_sub(F.lit(low), horizon_days))
+                    .select("request_id"))
+            firsts = firsts.join(seen, "request_id", "left_anti")
+    return firsts
+
+
+def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return exists(spark, f"{root}/batch={batch_id:012d}/_SUCCESS")
 
 
 def score_stream(spark: SparkSession, folder: str, pattern: str, out: str, checkpoint: str, scorecard, scales,
-                 schema, max_files=None) -> DataFrame:
-    """Append the scoring result of every new request to the Parquet table `out`."""
-    feed = _feed(spark, folder, pattern, schema, max_files)
-    scored = scoring.score_applicants(feed, scorecard, scales)
-    run_until_caught_up(scored.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
-    return spark.read.parquet(out)
+                 schema, max_files=None, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Append the scoring result of every new request to the table `out`."""
+
+    def apply(batch: DataFrame, batch_id: int):
+        if _batch_done(spark, out, batch_id):
+            return
+        fresh = new_requests(spark, batch, out, horizon_days)
+        scored = scoring.score_applicants(fresh, scorecard, scales).join(
+            fresh.select("request_id", "received_day"), "request_id")
+        publish_parquet(scored, f"{out}/batch={batch_id:012d}", partition_by=["received_day"])
+
+    stream = file_stream(spark, folder, pattern, schema, max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
+    cols = ["request_id", "valid", "errors", "warnings", "score", "pd", "grade", "reasons", "model_version"]
+    return spark.read.parquet(out).select(*cols)
 
 
 def score_application_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +73,7 @@ def _long(df: DataFrame) -> DataFrame:
 
 
 def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str, train: DataFrame, schema,
-                 max_files=None) -> DataFrame:
+                 max_files=None, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Monthly drift kept up to date as requests arrive; late requests count in their month.
 
     Bin counts per (month, variable) accumulate across micro-batches in a
@@ -59,24 +81,30 @@ def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
     """
     expected = _long(train.withColumn("received_at", F.lit(None).cast("timestamp"))).drop("month")
     cuts, e_counts = stability.expected_side(expected, "value", ["variable"])
-    cuts, e_counts = cuts.cache(), e_counts.cache()
+    e_counts = e_counts.cache()
     counts = VersionedTable(f"{out_root}/counts")
     drift = VersionedTable(f"{out_root}/drift")
+    ledger = f"{out_root}/requests"
     keys = ["month", "variable"]
 
     def apply(batch: DataFrame, batch_id: int):
         if drift.latest(spark) == drift.path(batch_id):
             return
-        fresh = stability.actual_counts(_long(batch), cuts, "value", ["variable"], keys)
+        if not _batch_done(spark, ledger, batch_id):
+            fresh = new_requests(spark, batch, ledger, horizon_days)
+            publish_parquet(fresh.select("request_id", "received_at", *DRIFT_VARIABLES, "received_day"),
+                            f"{ledger}/batch={batch_id:012d}", partition_by=["received_day"])
+        fresh = spark.read.parquet(f"{ledger}/batch={batch_id:012d}")
+        added = stability.actual_counts(_long(fresh), cuts, "value", ["variable"], keys)
         old = counts.read(spark)
-        total = fresh if old is None else old.unionByName(fresh).groupBy(*keys, "_bin").agg(
+        total = added if old is None else old.unionByName(added).groupBy(*keys, "_bin").agg(
             F.sum("_ca").alias("_ca"))
         path = counts.write(total, batch_id)
         table = stability.psi_from_counts(cuts, e_counts, spark.read.parquet(path), ["variable"], keys)
         drift.write(table.select("month", "variable", "psi", "band", "n_bins", "n_actual"), batch_id)
 
-    feed = _feed(spark, folder, pattern, schema, max_files).select("received_at", *DRIFT_VARIABLES)
-    run_until_caught_up(feed.writeStream.foreachBatch(apply), f"{out_root}/checkpoint")
+    stream = file_stream(spark, folder, pattern, schema, max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(apply), f"{out_root}/checkpoint")
     return drift.read(spark)
 
 

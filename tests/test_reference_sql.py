@@ -54,6 +54,19 @@ CASES = [
     (policy, "optimal_cutoff", ["model_type"]),
     (policy, "profit_uplift", ["model_type"]),
     (policy, "rule_audit", ["rule_id"]),
+    (scorecard, "text_iv_comparison", ["variable"]),
+    (validation, "score_psi", ["model_type"]),
+    (validation, "feature_psi", ["variable"]),
+    (validation, "model_summary", ["model_type"]),
+    (validation, "reliability_curve", ["model_type", "bin"]),
+    (serving, "validate_applicants", ["request_id"]),
+    (serving, "scorecard_reasons", ["request_id"]),
+    (serving, "score_applicants", ["request_id"]),
+    (serving, "grade_distribution", ["grade"]),
+    (serving, "score_gap", ["applicant_id"]),
+    (serving, "score_tie_out", ["applicant_id"]),
+    (serving, "latest_scores_merge", ["applicant_id", "model_type"]),
+    (serving, "monitor_drift", ["month", "variable"]),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -78,7 +91,10 @@ def test_job_matches_reference_sql(spark, module, job, key, folder):
     assert compare(df, base, sql, key) >= 0
 
 
-def test_serving_jobs_run(spark, sf001):
-    for job in (serving.validate_applicants, serving.score_applicants, serving.grade_distribution,
-                serving.score_gap, serving.score_tie_out):
-        assert job(spark, sf001).count() > 0
+def test_streaming_jobs_match_batch_statements(spark, sf001):
+    from scorecraft.streaming import applications, ingest
+    assert compare(applications.score_application_stream(spark, sf001), sf001, serving.SCORE_APPLICANTS_SQL,
+                   ["request_id"]) > 0
+    assert compare(applications.monitor_drift_stream(spark, sf001), sf001, serving.MONITOR_DRIFT_SQL,
+                   ["month", "variable"]) > 0
+    assert compare(ingest.ingest_loans_incremental(spark, sf001), sf001, development.INGEST_LOANS_SQL, ["id"]) > 0
