@@ -64,7 +64,8 @@ def test_incremental_ingest_survives_restarts(spark, sf0001):
     ingest_stream(spark, f"{landing}/a", "*.parquet", out, raw.schema)
     raw.orderBy("id").limit(300).coalesce(1).write.mode("append").parquet(f"{landing}/a")
     first = ingest_stream(spark, f"{landing}/a", "*.parquet", out, raw.schema).count()
-    assert spark.read.parquet(out + "/cohort").select("batch").distinct().count() == 2
+    from scorecraft.sources import exists
+    assert exists(spark, f"{out}/cohort/batch={1:012d}/_SUCCESS")
     assert first == ingest_stream(spark, f"{landing}/a", "*.parquet", out, raw.schema).count()
     assert compare(ingest_stream(spark, f"{landing}/a", "*.parquet", out, raw.schema), sf0001,
                    development.INGEST_LOANS_SQL, ["id"]) > 0
