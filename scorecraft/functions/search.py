@@ -1,0 +1,29 @@
+"""Binary search over a sorted array column, in generated code.
+
+Each step is its own projection, so the plan grows with log2(size), not with
+the size of the array; no higher-order function or Python is involved.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_count_below(df: DataFrame, array_col: str, value, out: str, max_size: int,
+                     inclusive: bool = True) -> DataFrame:
+    """Add `out` = number of elements of the ascending array that are <= value
+    (or < value when not inclusive). NULL value gives 0."""
+    x = F.col(value) if isinstance(value, str) else value
+    step = 1 << max(0, math.ceil(math.log2(max(max_size, 1) + 1)))
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        nxt = F.col(out) + F.lit(step)
+        probe = F.element_at(array_col, nxt)
+        hit = (probe <= x) if inclusive else (probe < x)
+        df = df.withColumn(out, F.when((nxt <= F.size(array_col)) & F.coalesce(hit, F.lit(False)), nxt)
+                           .otherwise(F.col(out)))
+        step //= 2
+    return df

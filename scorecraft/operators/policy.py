@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorecraft import config
 from scorecraft.functions import parse_percent
 from scorecraft.operators.sample import loan_rows, vintage_of
+from scorecraft.sources.deployed import collect_bounded
 
 
 
@@ -63,8 +64,12 @@ def grid_cells(population: DataFrame, keys=("model_type",), points: int = config
     keys = list(keys)
     sums = sums or {}
     last = points - 1
-    span = population.groupBy(*keys).agg(F.min("score").alias("_s0"), F.max("score").alias("_s1"),
+    spark = population.sparkSession
+    spans = population.groupBy(*keys).agg(F.min("score").alias("_s0"), F.max("score").alias("_s1"),
                                           F.count("*").alias("_pop_n"), F.sum("bad_flag").alias("_pop_bad"))
+    # One row per group (model): kept as a small local relation so the
+    # population is scanned once more only, to count the grid cells.
+    span = spark.createDataFrame(collect_bounded(spans, what="score spans"), spans.schema)
     s0, s1, s = F.col("_s0"), F.col("_s1"), F.col("score")
     guess = F.when(s1 > s0, F.floor((s - s0) / (s1 - s0) * last)).otherwise(F.lit(last)).cast("int")
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(last))

@@ -9,9 +9,11 @@ without that buffer:
 2. `percentile_approx` brackets each wanted rank within a small rank band
    (groups of at most `small_group` values use their whole range).
 3. Small groups are sorted once (a spillable window) and every wanted rank is
-   picked from that order. In large groups, values below a bracket collapse
-   into one weight and only values inside the bracket are sorted. A bracket
-   that misses its rank stops the job instead of returning a wrong value.
+   picked from that order. In large groups, each value finds the brackets
+   holding it by binary search (log of the number of percentiles), values
+   below a bracket only feed a per-group histogram, and only bracket members
+   are sorted. A bracket that misses its rank stops the job instead of
+   returning a wrong value.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorecraft.functions.search import with_count_below
+
 DEFAULT_RELATIVE_ERROR = 1e-4
 # Groups up to this size are refined over their whole range: the sort is small,
 # and a sketch bracket of a few ranks could be narrower than one rank step.
@@ -87,16 +91,30 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
         ((F.col("_start") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_end")))
         | ((F.col("_start") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_end"))))
 
-    # Large groups: only values inside each bracket are sorted; values below it
-    # collapse into one weight per (group, p).
-    joined = (weighted.join(targets.where(~small), gk)
-              .where(F.col("_v") <= F.col("_hi"))
-              .withColumn("_b", F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))))
-    collapsed = joined.groupBy(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac", "_b").agg(
-        F.sum("_w").alias("_w"))
-    order = Window.partitionBy(*gk, "p").orderBy(F.col("_b").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked_large = (collapsed.withColumn("_end", F.sum("_w").over(order))
+    # Large groups: each value finds, by binary search over the sorted bracket
+    # bounds, the (usually zero or one) brackets holding it; values below a
+    # bracket only add to a per-group histogram. Only bracket members are sorted.
+    large = targets.where(~small)
+    n_probs = len(probs)
+    brackets = large.groupBy(*gk).agg(F.array_sort(F.collect_list(F.struct("p", "_lo", "_hi"))).alias("_br"))
+    brackets = brackets.select(*gk, F.transform("_br", lambda s: s["p"]).alias("_ps"),
+                               F.transform("_br", lambda s: s["_lo"]).alias("_los"),
+                               F.transform("_br", lambda s: s["_hi"]).alias("_his"))
+    slotted = weighted.join(brackets, gk)
+    slotted = with_count_below(slotted, "_los", "_v", "_c", n_probs, inclusive=True)
+    slotted = with_count_below(slotted, "_his", "_v", "_k", n_probs, inclusive=False)
+    hist = slotted.groupBy(*gk, "_c").agg(F.sum("_w").alias("_hw"))
+    lows_below = large.join(brackets.select(*gk, "_los"), gk).withColumn(
+        "_r", F.size(F.filter("_los", lambda lo: lo < F.col("_lo"))))
+    below = (lows_below.join(hist, gk).where(F.col("_c") <= F.col("_r"))
+             .groupBy(*gk, "p").agg(F.sum("_hw").alias("_below")))
+    members = (slotted.where(F.col("_c") > F.col("_k"))
+               .select(*gk, "_v", "_w", "_ps", F.explode(F.sequence(F.col("_k") + 1, F.col("_c"))).alias("_j"))
+               .select(*gk, F.col("_v").alias("_b"), "_w", F.element_at("_ps", F.col("_j")).alias("p")))
+    order = Window.partitionBy(*gk, "p").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_large = (members.join(large.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac"), [*gk, "p"])
+                    .join(below, [*gk, "p"], "left")
+                    .withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_w").over(order))
                     .withColumn("_start", F.col("_end") - F.col("_w")))
 
     def holds(t: str) -> Column:
