@@ -35,6 +35,9 @@ def _keys(keys) -> list:
     return [keys] if isinstance(keys, str) else list(keys or [])
 
 
+MAX_GROUPS = 100_000
+
+
 def exact_percentiles(df: DataFrame, value, probs, keys=(),
                       relative_error: float = DEFAULT_RELATIVE_ERROR,
                       small_group: int = SMALL_GROUP) -> DataFrame:
@@ -42,10 +45,17 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
 
     Returns one row per group and p: keys..., p, value, n (non-NULL count).
     NULL values are ignored; groups without values do not appear.
+
+    The per-group statistics (count, extremes, sketch brackets) are one small
+    row per group; they are collected behind a size check and the wanted ranks
+    are sent back as a small local relation, so the refining plan holds only
+    the data-sized work.
     """
+    from scorecraft.sources.deployed import collect_bounded
     keys = _keys(keys)
     probs = sorted({float(p) for p in probs})
     gk = keys or ["_g"]
+    spark = df.sparkSession
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not keys:
@@ -62,66 +72,80 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
     stats = base.groupBy(*gk).agg(
         F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", approx_probs, accuracy).alias("_q"))
-    bracket = F.inline(F.array(*[
-        F.struct(
-            F.lit(p).alias("p"),
-            (F.col("_min") if lp <= 0.0 else
-             F.when(F.col("_n") <= small_group, F.col("_min")).otherwise(F.col("_q")[index[lp]])).alias("_lo"),
-            (F.col("_max") if hp >= 1.0 else
-             F.when(F.col("_n") <= small_group, F.col("_max")).otherwise(F.col("_q")[index[hp]])).alias("_hi"))
-        for p, lp, hp in zip(probs, lo_probs, hi_probs)]))
-    pos = F.col("p") * (F.col("_n") - 1)
-    bands = (stats.select(*gk, "_n", bracket)
-             .withColumn("_t_lo", F.floor(pos).cast("long"))
-             .withColumn("_t_hi", F.ceil(pos).cast("long"))
-             .withColumn("_frac", pos - F.floor(pos)))
-
+    key_fields = [f for f in stats.schema.fields if f.name in gk]
+    targets, small_keys, large_keys = [], [], []
+    for r in collect_bounded(stats, MAX_GROUPS, what="percentile groups"):
+        n = int(r["_n"])
+        small = n <= small_group
+        (small_keys if small else large_keys).append(tuple(r[k] for k in gk))
+        for p, lp, hp in zip(probs, lo_probs, hi_probs):
+            pos = p * (n - 1)
+            lo = r["_min"] if (small or lp <= 0.0) else r["_q"][index[lp]]
+            hi = r["_max"] if (small or hp >= 1.0) else r["_q"][index[hp]]
+            targets.append((*[r[k] for k in gk], p, n, int(math.floor(pos)), int(math.ceil(pos)),
+                            pos - math.floor(pos), float(lo), float(hi), small))
+    from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+    schema = StructType([*key_fields, StructField("p", DoubleType()), StructField("_n", LongType()),
+                         StructField("_t_lo", LongType()), StructField("_t_hi", LongType()),
+                         StructField("_frac", DoubleType()), StructField("_lo", DoubleType()),
+                         StructField("_hi", DoubleType()), StructField("_small", BooleanType())])
+    bands = spark.createDataFrame(targets, schema)
     weighted = base.groupBy(*gk, "_v").agg(F.count("*").alias("_w"))
-    targets = bands.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac", "_lo", "_hi")
-    small = F.col("_n") <= small_group
-
-    # Small groups: sort each group once and pick every target rank from it.
-    whole = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    small_keys = stats.where(small).select(*gk)
-    ranked_small = (weighted.join(small_keys, gk, "left_semi")
-                    .withColumn("_end", F.sum("_w").over(whole))
-                    .withColumn("_start", F.col("_end") - F.col("_w"))
-                    .withColumnRenamed("_v", "_b"))
-    picked_small = ranked_small.join(targets.where(small), gk).where(
-        ((F.col("_start") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_end")))
-        | ((F.col("_start") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_end"))))
-
-    # Large groups: each value finds, by binary search over the sorted bracket
-    # bounds, the (usually zero or one) brackets holding it; values below a
-    # bracket only add to a per-group histogram. Only bracket members are sorted.
-    large = targets.where(~small)
-    n_probs = len(probs)
-    brackets = large.groupBy(*gk).agg(F.array_sort(F.collect_list(F.struct("p", "_lo", "_hi"))).alias("_br"))
-    brackets = brackets.select(*gk, F.transform("_br", lambda s: s["p"]).alias("_ps"),
-                               F.transform("_br", lambda s: s["_lo"]).alias("_los"),
-                               F.transform("_br", lambda s: s["_hi"]).alias("_his"))
-    slotted = weighted.join(brackets, gk)
-    slotted = with_count_below(slotted, "_los", "_v", "_c", n_probs, inclusive=True)
-    slotted = with_count_below(slotted, "_his", "_v", "_k", n_probs, inclusive=False)
-    hist = slotted.groupBy(*gk, "_c").agg(F.sum("_w").alias("_hw"))
-    lows_below = large.join(brackets.select(*gk, "_los"), gk).withColumn(
-        "_r", F.size(F.filter("_los", lambda lo: lo < F.col("_lo"))))
-    below = (lows_below.join(hist, gk).where(F.col("_c") <= F.col("_r"))
-             .groupBy(*gk, "p").agg(F.sum("_hw").alias("_below")))
-    members = (slotted.where(F.col("_c") > F.col("_k"))
-               .select(*gk, "_v", "_w", "_ps", F.explode(F.sequence(F.col("_k") + 1, F.col("_c"))).alias("_j"))
-               .select(*gk, F.col("_v").alias("_b"), "_w", F.element_at("_ps", F.col("_j")).alias("p")))
-    order = Window.partitionBy(*gk, "p").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked_large = (members.join(large.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac"), [*gk, "p"])
-                    .join(below, [*gk, "p"], "left")
-                    .withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_w").over(order))
-                    .withColumn("_start", F.col("_end") - F.col("_w")))
+    cols = [*gk, "p", "_n", "_frac", "_t_lo", "_t_hi", "_b", "_start", "_end"]
+    parts = []
+
+    if small_keys:
+        # Small groups: sort each group once and pick every target rank from it.
+        whole = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        small_targets = bands.where("_small")
+        ranked_small = (weighted.join(small_targets.select(*gk).distinct(), gk, "left_semi")
+                        .withColumn("_end", F.sum("_w").over(whole))
+                        .withColumn("_start", F.col("_end") - F.col("_w"))
+                        .withColumnRenamed("_v", "_b"))
+        parts.append(ranked_small.join(small_targets, gk).where(
+            ((F.col("_start") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_end")))
+            | ((F.col("_start") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_end")))).select(*cols))
+
+    if large_keys:
+        # Large groups: each value finds, by binary search over the sorted
+        # bracket bounds, the (usually zero or one) brackets holding it; values
+        # below a bracket only feed a per-group histogram. Only bracket members
+        # are sorted.
+        large = bands.where(~F.col("_small"))
+        brackets = large.groupBy(*gk).agg(
+            F.array_sort(F.collect_list(F.struct("p", "_lo", "_hi"))).alias("_br"))
+        brackets = brackets.select(*gk, F.transform("_br", lambda s: s["p"]).alias("_ps"),
+                                   F.transform("_br", lambda s: s["_lo"]).alias("_los"),
+                                   F.transform("_br", lambda s: s["_hi"]).alias("_his"))
+        slotted = weighted.join(brackets, gk)
+        slotted = with_count_below(slotted, "_los", "_v", "_c", len(probs), inclusive=True)
+        slotted = with_count_below(slotted, "_his", "_v", "_k", len(probs), inclusive=False)
+        hist = slotted.groupBy(*gk, "_c").agg(F.sum("_w").alias("_hw"))
+        lows_below = large.join(brackets.select(*gk, "_los"), gk).withColumn(
+            "_r", F.size(F.filter("_los", lambda lo: lo < F.col("_lo"))))
+        below = (lows_below.join(hist, gk).where(F.col("_c") <= F.col("_r"))
+                 .groupBy(*gk, "p").agg(F.sum("_hw").alias("_below")))
+        members = (slotted.where(F.col("_c") > F.col("_k"))
+                   .select(*gk, "_v", "_w", "_ps",
+                           F.explode(F.sequence(F.col("_k") + 1, F.col("_c"))).alias("_j"))
+                   .select(*gk, F.col("_v").alias("_b"), "_w", F.element_at("_ps", F.col("_j")).alias("p")))
+        order = Window.partitionBy(*gk, "p").orderBy("_b").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+        parts.append(members.join(large.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac"), [*gk, "p"])
+                     .join(below, [*gk, "p"], "left")
+                     .withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_w").over(order))
+                     .withColumn("_start", F.col("_end") - F.col("_w")).select(*cols))
+
+    if not parts:
+        return spark.createDataFrame([], StructType([*[f for f in key_fields if f.name in keys],
+                                                     StructField("p", DoubleType()),
+                                                     StructField("value", DoubleType()),
+                                                     StructField("n", LongType())]))
 
     def holds(t: str) -> Column:
         return F.col("_b").isNotNull() & (F.col("_start") <= F.col(t)) & (F.col(t) < F.col("_end"))
 
-    cols = [*gk, "p", "_n", "_frac", "_t_lo", "_t_hi", "_b", "_start", "_end"]
-    ranked = picked_small.select(*cols).unionByName(ranked_large.select(*cols))
+    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     picked = ranked.groupBy(*gk, "p").agg(
         F.first("_n").alias("n"), F.first("_frac").alias("_frac"),
         F.max(F.when(holds("_t_lo"), F.col("_b"))).alias("_v_lo"),
