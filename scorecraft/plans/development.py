@@ -3,6 +3,8 @@ cohort, labels, splits, summaries, caps and the job-title feature."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from scorecraft.plans import inputs
 from scorecraft.plans.reference_sql import LOANS_CTE
 from scorecraft.sources import job_dir, publish_parquet
 
+log = logging.getLogger("scorecraft")
+
 
 def ingest_loans(spark: SparkSession, base: str) -> DataFrame:
     """Read the export by column name, keep the 2012-2015 36-month cohort with its
@@ -25,8 +29,11 @@ def ingest_loans(spark: SparkSession, base: str) -> DataFrame:
     cohort = loan_rows(raw, [*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage")],
                        where=sample.cohort_condition())
     out = job_dir(spark, "cohort", inputs.fingerprint(spark, base, ["loan_book"]))
-    return spark.read.parquet(publish_parquet(cohort, out, partition_by=["vintage"])).select(
-        *config.LOAN_COLUMN_NAMES, "vintage")
+    table = publish_parquet(cohort, f"{out}/table", partition_by=["vintage"])
+    report = spark.createDataFrame([(bad_issue_dates(spark, base),)], "bad_issue_dates long")
+    n_bad = spark.read.parquet(publish_parquet(report, f"{out}/report")).first()["bad_issue_dates"]
+    log.info("ingest_loans: %d loans with an unparseable issue date", n_bad)
+    return spark.read.parquet(table).select(*config.LOAN_COLUMN_NAMES, "vintage")
 
 
 def bad_issue_dates(spark: SparkSession, base: str) -> int:

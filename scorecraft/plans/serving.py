@@ -3,6 +3,8 @@ scores, reconcile logged scores, and monitor input drift."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from scorecraft.operators.scorecard import apply_scorecard
 from scorecraft.plans import inputs
 from scorecraft.plans.scorecard import _scorecard_loans
 from scorecraft.operators.sample import vintage_of
+from scorecraft.sources import job_dir, publish_parquet
+
+log = logging.getLogger("scorecraft")
 
 DRIFT_VARIABLES = ("fico_range_low", "annual_inc", "dti", "revol_util", "inq_last_6mths")
 
@@ -49,7 +54,13 @@ def score_tie_out(spark: SparkSession, base: str) -> DataFrame:
               .select("applicant_id", pd_to_points("pd").alias("score")))
     loans = _scorecard_loans(spark, base, where=vintage_of().isin(2014, 2015))
     recomputed = apply_scorecard(loans, inputs.scorecard(spark, base)).withColumnRenamed("id", "applicant_id")
-    return scoring.score_tie_out(logged, recomputed)
+    out = job_dir(spark, "score_tie_out", inputs.fingerprint(
+        spark, base, ["score_log", "loan_book", "scorecard_bins", "scorecard_terms"]))
+    table = spark.read.parquet(publish_parquet(scoring.score_tie_out(logged, recomputed), f"{out}/table"))
+    summary = spark.read.parquet(publish_parquet(scoring.tie_out_summary(table), f"{out}/report")).first()
+    log.info("score_tie_out: %d of %d applicants pass; largest difference %s points",
+             summary["passing"], summary["rows"], summary["max_abs_diff"])
+    return table
 
 
 def latest_scores_merge(spark: SparkSession, base: str) -> DataFrame:
