@@ -1,10 +1,12 @@
 """The latest score of each applicant under each model, merged from the score log.
 
-Each micro-batch is an upsert: its events (once per log_id) are appended to an
-event ledger, and the latest-score rows of the touched (applicant, model) keys
-are recomputed from the ledger and swapped into the table. The latest event is
-the one with the greatest (scored_at, log_id) among events with a PD, so
-neither arrival order nor batch boundaries nor replays change the result.
+Each micro-batch is an upsert: its events not yet seen (by log_id) are
+appended to an append-only ledger, one folder per batch, and each touched
+(applicant, model) state becomes the later of its old latest event and the
+batch's latest, with the event counts added. Keys whose events all lack a PD
+are kept (hidden) so their counts survive. The latest event is the one with
+the greatest (scored_at, log_id) among events with a PD, so neither arrival
+order nor batch boundaries nor replays change the result.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.plans import inputs
-from scorecraft.sources import job_dir, table_path
+from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import SCORE_LOG_COLUMNS
 from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up
 
@@ -21,47 +23,66 @@ KEYS = ["applicant_id", "model_type"]
 EVENT_COLUMNS = ["log_id", "applicant_id", "model_type", "model_version", "pd", "scored_at"]
 
 
+STATE_COLUMNS = [*KEYS, "log_id", "model_version", "pd", "scored_at", "n_events"]
+
+
 def latest_from_events(events: DataFrame) -> DataFrame:
-    """Per key: the latest event with a PD, and the number of distinct events."""
+    """Per key: the latest event with a PD (NULL fields if none yet) and the event count."""
     has_pd = F.col("pd").isNotNull()
-    event = F.struct("log_id", "model_version", "pd", "scored_at")
+    event = F.struct("scored_at", "log_id", "model_version", "pd")
     return (events.groupBy(*KEYS)
             .agg(F.max_by(F.when(has_pd, event), F.when(has_pd, F.struct("scored_at", "log_id"))).alias("_e"),
-                 F.countDistinct("log_id").cast("long").alias("n_events"))
-            .where(F.col("_e").isNotNull())
+                 F.count("*").cast("long").alias("n_events"))
             .select(*KEYS, "_e.log_id", "_e.model_version", "_e.pd", "_e.scored_at", "n_events"))
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger: VersionedTable,
+def _later(a: str, b: str):
+    """The later of two latest events (by scored_at, then log_id); NULL loses."""
+    ka, kb = F.struct(F.col(f"{a}.scored_at"), F.col(f"{a}.log_id")), F.struct(F.col(f"{b}.scored_at"),
+                                                                                F.col(f"{b}.log_id"))
+    return F.when(F.col(f"{a}.log_id").isNull(), F.col(b)).when(F.col(f"{b}.log_id").isNull(), F.col(a)) \
+        .when(ka >= kb, F.col(a)).otherwise(F.col(b))
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root: str,
                  table: VersionedTable) -> None:
-    """Apply one batch of score events to the ledger and the latest-score table."""
-    if ledger.latest(spark) == ledger.path(batch_id) and table.latest(spark) == table.path(batch_id):
+    """Apply one batch of score events: new events (by log_id) join the append-only
+    ledger, and each touched key's state becomes the later of its old latest
+    event and the batch's, with the event counts added."""
+    if table.latest(spark) == table.path(batch_id):
         return
-    events = batch.select(*EVENT_COLUMNS).distinct()
-    old_ledger = ledger.read(spark)
-    new_ledger = events if old_ledger is None else old_ledger.unionByName(
-        events.join(old_ledger.select("log_id"), "log_id", "left_anti"))
-    ledger_path = ledger.write(new_ledger, batch_id)
-    full = spark.read.parquet(ledger_path)
-    touched = events.select(*KEYS).distinct()
-    fresh = latest_from_events(full.join(touched, KEYS, "left_semi"))
+    part = f"{ledger_root}/batch={batch_id:012d}"
+    if not exists(spark, f"{part}/_SUCCESS"):
+        events = batch.select(*EVENT_COLUMNS).distinct()
+        if exists(spark, ledger_root):
+            events = events.join(spark.read.parquet(ledger_root).select("log_id"), "log_id", "left_anti")
+        publish_parquet(events, part)
+    delta = latest_from_events(spark.read.parquet(part))
     old = table.read(spark)
-    merged = fresh if old is None else old.join(touched, KEYS, "left_anti").unionByName(fresh)
-    table.write(merged, batch_id)
+    if old is None:
+        merged = delta
+    else:
+        fields = ["log_id", "model_version", "pd", "scored_at"]
+        both = (old.select(*KEYS, F.struct(*fields).alias("_o"), F.col("n_events").alias("_no"))
+                .join(delta.select(*KEYS, F.struct(*fields).alias("_d"), F.col("n_events").alias("_nd")),
+                      KEYS, "full"))
+        merged = both.select(*KEYS, _later("_o", "_d").alias("_e"),
+                             (F.coalesce("_no", F.lit(0)) + F.coalesce("_nd", F.lit(0))).alias("n_events")) \
+            .select(*KEYS, *[F.col(f"_e.{c}").alias(c) for c in fields], "n_events")
+    table.write(merged.select(*STATE_COLUMNS), batch_id)
 
 
 def merge_score_events(spark: SparkSession, folder: str, pattern: str, out_root: str, schema,
                        max_files: int | None = None) -> DataFrame:
     """Run the merge over the score-log files of `folder` and return the latest table."""
-    ledger = VersionedTable(f"{out_root}/ledger")
     table = VersionedTable(f"{out_root}/latest")
     stream = file_stream(spark, folder, pattern, schema, max_files)
-    writer = stream.writeStream.foreachBatch(lambda df, i: upsert_batch(spark, df, i, ledger, table))
+    writer = stream.writeStream.foreachBatch(lambda df, i: upsert_batch(spark, df, i, f"{out_root}/ledger", table))
     run_until_caught_up(writer, f"{out_root}/checkpoint")
     result = table.read(spark)
     if result is None:
         raise ValueError("no score events were merged")
-    return result.select(*KEYS, "log_id", "model_version", "pd", "scored_at", "n_events")
+    return result.where(F.col("log_id").isNotNull()).select(*STATE_COLUMNS)
 
 
 def merge_score_log_stream(spark: SparkSession, base: str) -> DataFrame:
