@@ -36,6 +36,20 @@ def ingest_loans(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).select(*config.LOAN_COLUMN_NAMES, "vintage")
 
 
+def ingest_loan_export_csv(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+    """Ingest a raw CSV export (plain or gzip): the cohort with its vintage, written
+    partitioned by vintage to `out`, plus a one-row report of unparseable issue dates."""
+    from scorecraft.sources import read_loan_export_csv
+    raw = read_loan_export_csv(spark, csv_path)
+    cohort = loan_rows(raw, [*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage")],
+                       where=sample.cohort_condition())
+    table = publish_parquet(cohort, f"{out}/table", partition_by=["vintage"])
+    n_bad = loan_rows(raw, ["id"], where=vintage_of().isNull()).count()
+    publish_parquet(spark.createDataFrame([(n_bad,)], "bad_issue_dates long"), f"{out}/report")
+    log.info("ingest_loan_export_csv: %d loans with an unparseable issue date", n_bad)
+    return spark.read.parquet(table).select(*config.LOAN_COLUMN_NAMES, "vintage")
+
+
 def bad_issue_dates(spark: SparkSession, base: str) -> int:
     """Loans whose issue date is NULL or malformed (counted once per loan id)."""
     raw = inputs.loan_book(spark, base)

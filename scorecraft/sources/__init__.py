@@ -5,6 +5,7 @@ from scorecraft.sources.tables import (
     table_path,
     read_table,
     read_loan_book,
+    read_loan_export_csv,
     read_score_log,
     read_applications,
 )
@@ -15,6 +16,7 @@ __all__ = [
     "table_path",
     "read_table",
     "read_loan_book",
+    "read_loan_export_csv",
     "read_score_log",
     "read_applications",
     "Scorecard",

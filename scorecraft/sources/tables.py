@@ -29,6 +29,31 @@ def read_loan_book(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "loan_book").select(*config.LOAN_COLUMN_NAMES)
 
 
+def read_loan_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw loan export in CSV (plain or gzip), its 28 columns selected by header name.
+
+    Every field is read as text with its white space kept (' 36 months' is a
+    distinct raw value), so a malformed number never fails the read;
+    numeric columns are then cast with `try_cast` (malformed gives NULL) after
+    checking the text is a plain number, since `try_cast` alone accepts forms
+    such as '12d' or 'NaN'. Other header columns are ignored; quotes inside
+    quoted fields are doubled, as spreadsheet exports write them.
+    """
+    from pyspark.sql import functions as F
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    number = r"^\s*-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?\s*$"
+    cols = []
+    for name, kind in config.LOAN_COLUMNS:
+        c = F.col(f"`{name}`")
+        if kind == "double":
+            cols.append(F.when(c.rlike(number), F.trim(c).try_cast("double")).alias(name))
+        else:
+            cols.append(c.cast("string").alias(name))
+    return raw.select(*cols)
+
+
 def read_score_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "score_log").select(*SCORE_LOG_COLUMNS)
 

@@ -92,3 +92,15 @@ def test_score_merge_is_order_free_and_idempotent(spark, sf0001):
     assert result.exceptAll(again).count() == 0
 
 
+
+
+def test_csv_export_ingests_like_parquet(spark, sf0001):
+    """A CSV export written from the loan table (gzip, with an extra column) ingests to the same cohort."""
+    from scorecraft.plans.development import ingest_loan_export_csv
+    raw = spark.read.parquet(f"{sf0001}/loan_book.parquet").select(*config.LOAN_COLUMN_NAMES)
+    folder = fresh_dir(spark, "csv-export")
+    (raw.withColumn("extra_col", F.lit("x,\"y\"")).coalesce(1).write.option("header", True)
+     .option("escape", '"').option("compression", "gzip").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(folder))
+    got = ingest_loan_export_csv(spark, folder, fresh_dir(spark, "csv-out"))
+    assert compare(got, sf0001, development.INGEST_LOANS_SQL, ["id"], tol=1e-12) > 0
