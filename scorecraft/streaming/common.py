@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorecraft.sources.storage import exists, publish_parquet
 
@@ -59,3 +60,66 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+
+
+class BucketedState:
+    """A keyed table split into hash buckets, each rewritten only when touched.
+
+    Batch v writes the new rows of the buckets it touches under v=<v>/bucket=<b>,
+    then a manifest naming, for every bucket, the batch holding its current rows.
+    Readers follow the newest manifest, so a half-written batch is never read
+    and a replayed batch (its manifest present) is skipped.
+    """
+
+    def __init__(self, root: str, buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def bucket(self, *keys):
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifest/v={version:012d}.json"
+
+    def manifest(self, spark: SparkSession):
+        import json
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifest")
+        fs = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if not fs.exists(p):
+            return -1, {}
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+        if not names:
+            return -1, {}
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifest/{names[-1]}"))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = reader.readLine()
+        reader.close()
+        version = int(names[-1][2:-5])
+        return version, {int(b): int(v) for b, v in json.loads(text).items()}
+
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        return exists(spark, self._manifest_path(version))
+
+    def paths(self, spark: SparkSession, buckets=None) -> list:
+        _, current = self.manifest(spark)
+        wanted = current if buckets is None else {b: current[b] for b in buckets if b in current}
+        return [f"{self.root}/v={v:012d}/bucket={b}" for b, v in sorted(wanted.items())
+                if exists(spark, f"{self.root}/v={v:012d}/bucket={b}")]
+
+    def read(self, spark: SparkSession, schema, buckets=None):
+        paths = self.paths(spark, buckets)
+        return spark.read.schema(schema).parquet(*paths) if paths else None
+
+    def write(self, spark: SparkSession, df: DataFrame, version: int, touched) -> None:
+        """Write the rows of the touched buckets (df has a `bucket` column), then the manifest."""
+        import json
+        publish_parquet(df, f"{self.root}/v={version:012d}", partition_by=["bucket"])
+        _, current = self.manifest(spark)
+        current.update({int(b): version for b in touched})
+        jvm = spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(self._manifest_path(version))
+        fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        out = fs.create(target, True)
+        out.write(bytearray(json.dumps({str(b): v for b, v in current.items()}).encode()))
+        out.close()

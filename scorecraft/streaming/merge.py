@@ -6,7 +6,8 @@ appended to an append-only ledger, one folder per batch, and each touched
 batch's latest, with the event counts added. Keys whose events all lack a PD
 are kept (hidden) so their counts survive. The latest event is the one with
 the greatest (scored_at, log_id) among events with a PD, so neither arrival
-order nor batch boundaries nor replays change the result.
+order nor batch boundaries nor replays change the result. The state is split
+into hash buckets of the key, and a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from scorecraft.plans import inputs
 from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import SCORE_LOG_COLUMNS
-from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up
+from scorecraft.streaming.common import BucketedState, file_stream, run_until_caught_up
 
 KEYS = ["applicant_id", "model_type"]
 EVENT_COLUMNS = ["log_id", "applicant_id", "model_type", "model_version", "pd", "scored_at"]
@@ -44,12 +45,17 @@ def _later(a: str, b: str):
         .when(ka >= kb, F.col(a)).otherwise(F.col(b))
 
 
+STATE_SCHEMA = ("applicant_id string, model_type string, log_id bigint, model_version string, pd double, "
+                "scored_at timestamp, n_events bigint")
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_root: str,
-                 table: VersionedTable) -> None:
+                 state: BucketedState) -> None:
     """Apply one batch of score events: new events (by log_id) join the append-only
     ledger, and each touched key's state becomes the later of its old latest
-    event and the batch's, with the event counts added."""
-    if table.latest(spark) == table.path(batch_id):
+    event and the batch's, with the event counts added. Only the hash buckets
+    holding touched keys are read and rewritten."""
+    if state.has_version(spark, batch_id):
         return
     part = f"{ledger_root}/batch={batch_id:012d}"
     if not exists(spark, f"{part}/_SUCCESS"):
@@ -57,29 +63,31 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_ro
         if exists(spark, ledger_root):
             events = events.join(spark.read.parquet(ledger_root).select("log_id"), "log_id", "left_anti")
         publish_parquet(events, part)
-    delta = latest_from_events(spark.read.parquet(part))
-    old = table.read(spark)
+    delta = latest_from_events(spark.read.parquet(part)).withColumn("bucket", state.bucket(*KEYS))
+    touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+    old = state.read(spark, STATE_SCHEMA, touched)
+    fields = ["log_id", "model_version", "pd", "scored_at"]
     if old is None:
         merged = delta
     else:
-        fields = ["log_id", "model_version", "pd", "scored_at"]
         both = (old.select(*KEYS, F.struct(*fields).alias("_o"), F.col("n_events").alias("_no"))
                 .join(delta.select(*KEYS, F.struct(*fields).alias("_d"), F.col("n_events").alias("_nd")),
                       KEYS, "full"))
         merged = both.select(*KEYS, _later("_o", "_d").alias("_e"),
                              (F.coalesce("_no", F.lit(0)) + F.coalesce("_nd", F.lit(0))).alias("n_events")) \
-            .select(*KEYS, *[F.col(f"_e.{c}").alias(c) for c in fields], "n_events")
-    table.write(merged.select(*STATE_COLUMNS), batch_id)
+            .select(*KEYS, *[F.col(f"_e.{c}").alias(c) for c in fields], "n_events") \
+            .withColumn("bucket", state.bucket(*KEYS))
+    state.write(spark, merged.select(*STATE_COLUMNS, "bucket"), batch_id, touched)
 
 
 def merge_score_events(spark: SparkSession, folder: str, pattern: str, out_root: str, schema,
                        max_files: int | None = None) -> DataFrame:
     """Run the merge over the score-log files of `folder` and return the latest table."""
-    table = VersionedTable(f"{out_root}/latest")
+    state = BucketedState(f"{out_root}/latest")
     stream = file_stream(spark, folder, pattern, schema, max_files)
-    writer = stream.writeStream.foreachBatch(lambda df, i: upsert_batch(spark, df, i, f"{out_root}/ledger", table))
+    writer = stream.writeStream.foreachBatch(lambda df, i: upsert_batch(spark, df, i, f"{out_root}/ledger", state))
     run_until_caught_up(writer, f"{out_root}/checkpoint")
-    result = table.read(spark)
+    result = state.read(spark, STATE_SCHEMA)
     if result is None:
         raise ValueError("no score events were merged")
     return result.where(F.col("log_id").isNotNull()).select(*STATE_COLUMNS)
@@ -87,5 +95,5 @@ def merge_score_events(spark: SparkSession, folder: str, pattern: str, out_root:
 
 def merge_score_log_stream(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "score_log")).select(*SCORE_LOG_COLUMNS).schema
-    root = job_dir(spark, "latest_scores", inputs.fingerprint(spark, base, ["score_log"]))
+    root = job_dir(spark, "latest_scores_bucketed", inputs.fingerprint(spark, base, ["score_log"]))
     return merge_score_events(spark, base, "score_log.parquet", root, schema)
