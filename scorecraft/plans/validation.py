@@ -115,6 +115,13 @@ def model_summary(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_oot")))
 
 
+def characteristic_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Per deployed scorecard bin: train against out-of-time shares, points and score shift."""
+    sample = inputs.published_sample(spark, base, check=False)
+    return stability.characteristic_analysis(sample.where(F.col("split") == "train"),
+                                             sample.where(F.col("split") == "oot"), inputs.scorecard(spark, base))
+
+
 def _challenger(spark: SparkSession, base: str):
     scored = inputs.published_scored(spark, base).where(F.col("model_type") == "challenger")
     fit = scored.where(F.col("vintage") == 2014).select(F.col("pd").alias("raw_pd"), "bad_flag")
@@ -224,3 +231,27 @@ b AS (SELECT s.model_type, s.pd, s.bad_flag, e2.e, greatest(len(list_filter(e2.e
 SELECT model_type, CAST(bin AS INTEGER) AS bin, any_value(e[bin]) AS lo, any_value(e[bin + 1]) AS hi,
        avg(pd) AS mean_pd, avg(bad_flag) AS observed_rate, count(*) AS n
 FROM b WHERE pd >= e[1] AND bin <= len(e) - 1 GROUP BY model_type, bin"""
+
+
+def _characteristic_sql() -> str:
+    from scorecraft.plans.scorecard import _VARS, _lookup_sql
+    bins = ", ".join(_lookup_sql(v, "x." + v, "bin_id", "NULL") + f" AS bin_{v}" for v in _VARS)
+    cells = " UNION ALL ".join(f"SELECT split, '{v}' AS variable, bin_{v} AS bin_id FROM sb" for v in _VARS)
+    return f"""WITH {LOANS_CTE},
+sb AS (SELECT x.split, {bins} FROM sample x WHERE x.split IN ('train', 'oot')),
+tot AS (SELECT count(*) FILTER (WHERE split = 'train') AS te, count(*) FILTER (WHERE split = 'oot') AS ta FROM sb),
+c AS (SELECT variable, bin_id, count(*) FILTER (WHERE split = 'train') AS ne, count(*) FILTER (WHERE split = 'oot') AS na
+      FROM ({cells}) WHERE bin_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT b.variable, b.bin_id, b.kind, -(20 / ln(2)) * t.coefficient * b.woe AS points,
+             COALESCE(c.ne, 0) AS n_expected, COALESCE(c.na, 0) AS n_actual,
+             CASE WHEN tot.te > 0 THEN COALESCE(c.ne, 0) / tot.te ELSE 0 END AS es,
+             CASE WHEN tot.ta > 0 THEN COALESCE(c.na, 0) / tot.ta ELSE 0 END AS acs
+      FROM scorecard_bins b JOIN scorecard_terms t ON b.variable = t.variable
+      LEFT JOIN c ON b.variable = c.variable AND b.bin_id = c.bin_id, tot)
+SELECT variable, bin_id, kind, points, n_expected, n_actual, es AS expected_share, acs AS actual_share,
+       (acs - es) * points AS score_shift,
+       (greatest(acs, 1e-6) - greatest(es, 1e-6)) * ln(greatest(acs, 1e-6) / greatest(es, 1e-6)) AS stability_term
+FROM j"""
+
+
+CHARACTERISTIC_ANALYSIS_SQL = _characteristic_sql()

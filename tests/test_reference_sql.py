@@ -58,6 +58,7 @@ CASES = [
     (validation, "score_psi", ["model_type"]),
     (validation, "feature_psi", ["variable"]),
     (validation, "model_summary", ["model_type"]),
+    (validation, "characteristic_analysis", ["variable", "bin_id"]),
     (validation, "reliability_curve", ["model_type", "bin"]),
     (serving, "validate_applicants", ["request_id"]),
     (serving, "scorecard_reasons", ["request_id"]),
