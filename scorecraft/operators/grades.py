@@ -29,9 +29,17 @@ def fit_grade_edges(scores: DataFrame, score: str = "score", n_grades: int = con
     """Distinct equal-frequency percentiles of the scores; fails with fewer than two edges."""
     arr = percentile_arrays(scores, score, grade_probs(n_grades), keys, name="_e")
     edges = F.array_distinct("_e")
-    checked = F.when(F.size(edges) < 2, F.raise_error(F.lit("fewer than two distinct grade edges"))) \
-        .otherwise(edges)
-    return arr.select(*keys, checked.alias("edges"), (F.size(edges) - 1).cast("int").alias("n_grades"))
+    fitted = arr.select(*keys, edges.alias("edges"), (F.size(edges) - 1).cast("int").alias("n_grades"))
+    return _at_least_two_edges(fitted, empty=scores.sparkSession.range(1).select(
+        F.lit(None).cast("array<double>").alias("edges"), F.lit(-1).alias("n_grades")) if not keys else None)
+
+
+def _at_least_two_edges(fitted: DataFrame, empty: DataFrame | None = None) -> DataFrame:
+    """Fail when a scale has fewer than two distinct edges (also when there are no scores)."""
+    from scorecraft.operators.policy import guard
+    if empty is not None:
+        fitted = fitted.unionByName(empty).orderBy(F.desc("n_grades")).limit(1)
+    return guard(fitted, F.coalesce(F.col("n_grades"), F.lit(-1)) < 1, "fewer than two distinct grade edges")
 
 
 def approx_grade_edges(scores: DataFrame, score: str = "score", n_grades: int = config.N_GRADES,
@@ -45,9 +53,8 @@ def approx_grade_edges(scores: DataFrame, score: str = "score", n_grades: int =
         F.min(s).alias("_min"), F.max(s).alias("_max"),
         F.percentile_approx(s, inner, int(math.ceil(1.0 / relative_error))).alias("_q"))
     edges = F.array_distinct(F.concat(F.array("_min"), "_q", F.array("_max")))
-    checked = F.when(F.coalesce(F.size(edges), F.lit(0)) < 2,
-                     F.raise_error(F.lit("fewer than two distinct grade edges"))).otherwise(edges)
-    return agg.select(checked.alias("edges"), (F.size(edges) - 1).cast("int").alias("n_grades"))
+    fitted = agg.select(edges.alias("edges"), (F.coalesce(F.size(edges), F.lit(0)) - 1).cast("int").alias("n_grades"))
+    return _at_least_two_edges(fitted)
 
 
 def merge_monotone(edges: list, counts: dict) -> list:

@@ -22,6 +22,12 @@ def _fail_if(cond: Column, message: str, value: Column) -> Column:
     return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
 
 
+def guard(df: DataFrame, cond: Column, message: str) -> DataFrame:
+    """Stop the job when `cond` holds on any row. A filter, unlike a column,
+    is never pruned away, so the check runs whatever the caller selects."""
+    return df.where(F.when(cond, F.raise_error(F.lit(message))).otherwise(F.lit(True)))
+
+
 def select_population(scored: DataFrame, model_type: str | None = "champion",
                       vintage=2015) -> DataFrame:
     """Rows of one model and vintage ('all' keeps every vintage; None every model).
@@ -36,7 +42,7 @@ def select_population(scored: DataFrame, model_type: str | None = "champion",
     if not df.limit(1).collect():
         raise ValueError(f"no scored rows for model {model_type!r}, vintage {vintage!r}")
     bad = F.col("score").isNull() | F.col("bad_flag").isNull()
-    return df.withColumn("score", _fail_if(bad, "scored row without score or label", F.col("score")))
+    return guard(df, bad, "scored row without score or label")
 
 
 def cutoff_lookup(population: DataFrame, cutoff: float = config.DEFAULT_CUTOFF,
@@ -118,7 +124,13 @@ def swap_set(scored: DataFrame, cutoff: float = config.DEFAULT_CUTOFF,
              champion: str = "champion", challenger: str = "challenger") -> DataFrame:
     """Count and bad rate of applicants approved by both models, neither, only the
     challenger (swap_in) or only the champion (swap_out). Applicants scored by one
-    model are dropped; all four segments are always returned."""
+    model are dropped; all four segments are always returned.
+
+    Fails on a NULL score or label, an applicant scored twice by one model, or
+    two models disagreeing on an applicant's outcome. The checks travel with the
+    segment counts into a full join with the segment names, so no optimisation
+    can drop them, whatever the caller selects.
+    """
     spark = scored.sparkSession
     s, y, m = F.col("score"), F.col("bad_flag"), F.col("model_type")
     per = (scored.where(m.isin(champion, challenger))
@@ -127,19 +139,22 @@ def swap_set(scored: DataFrame, cutoff: float = config.DEFAULT_CUTOFF,
                 F.max(F.when(m == champion, s)).alias("_sc"), F.max(F.when(m == challenger, s)).alias("_sh"),
                 F.min(y).alias("_ymin"), F.max(y).alias("_ymax"),
                 F.count_if(s.isNull() | y.isNull()).alias("_nulls")))
-    both = per.where((F.col("_nc") > 0) & (F.col("_nh") > 0))
-    checked = _fail_if(F.col("_nulls") > 0, "scored row without score or label",
-                       _fail_if((F.col("_nc") > 1) | (F.col("_nh") > 1), "applicant scored twice by one model",
-                                _fail_if(F.col("_ymin") != F.col("_ymax"), "models disagree on the outcome",
-                                         F.col("_ymax"))))
+    both = (F.col("_nc") > 0) & (F.col("_nh") > 0)
     ca, ha = F.col("_sc") >= cutoff, F.col("_sh") >= cutoff
-    segment = (F.when(ca & ha, "stable_approved").when(~ca & ~ha, "stable_rejected")
-               .when(ha, "swap_in").otherwise("swap_out"))
-    counts = both.select(segment.alias("segment"), checked.alias("_y")).groupBy("segment").agg(
-        F.count("*").alias("n"), F.avg("_y").alias("bad_rate"))
+    segment = F.when(both, F.when(ca & ha, "stable_approved").when(~ca & ~ha, "stable_rejected")
+                     .when(ha, "swap_in").otherwise("swap_out"))
+    counts = per.groupBy(segment.alias("segment")).agg(
+        F.count_if(both).alias("n"), F.avg(F.when(both, F.col("_ymax"))).alias("bad_rate"),
+        F.max((F.col("_nulls") > 0).cast("int")).alias("_v_null"),
+        F.max(((F.col("_nc") > 1) | (F.col("_nh") > 1)).cast("int")).alias("_v_dup"),
+        F.max((F.col("_ymin") != F.col("_ymax")).cast("int")).alias("_v_label"))
     names = spark.createDataFrame([("swap_in",), ("swap_out",), ("stable_approved",), ("stable_rejected",)],
                                   "segment string")
-    return names.join(counts, "segment", "left").select(
+    joined = names.join(counts, "segment", "full")
+    joined = guard(joined, F.col("_v_null") > 0, "scored row without score or label")
+    joined = guard(joined, F.col("_v_dup") > 0, "applicant scored twice by one model")
+    joined = guard(joined, F.col("_v_label") > 0, "models disagree on the outcome")
+    return joined.where(F.col("segment").isNotNull()).select(
         "segment", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "bad_rate")
 
 
@@ -161,8 +176,7 @@ def enrich_scored(scored: DataFrame, raw_loans: DataFrame, vintages=None) -> Dat
         *[parse_percent("revol_util").alias("revol_util") if c == "revol_util" else F.col(c)
           for c in ENRICH_COLUMNS]], where=cond)
     joined = scored.join(loans, "applicant_id", "left")
-    guard = _fail_if(F.col("_matched").isNull(), "scored row without a loan", F.lit(True))
-    return joined.where(guard).drop("_matched")
+    return guard(joined, F.col("_matched").isNull(), "scored row without a loan").drop("_matched")
 
 
 def loan_profit(loans: DataFrame) -> DataFrame:
@@ -172,8 +186,8 @@ def loan_profit(loans: DataFrame) -> DataFrame:
     """
     amt = F.col("loan_amnt")
     profit = F.col("total_pymnt") + F.col("recoveries") - amt
-    rate = _fail_if(amt == 0, "loan with zero principal", profit / amt)
-    return loans.withColumn("profit", profit).withColumn("return_rate", rate)
+    checked = guard(loans, amt == 0, "loan with zero principal")
+    return checked.withColumn("profit", profit).withColumn("return_rate", profit / amt)
 
 
 def profit_curve(population: DataFrame, avg_loan_amnt: float = config.AVG_LOAN_AMOUNT,
@@ -188,9 +202,9 @@ def profit_curve(population: DataFrame, avg_loan_amnt: float = config.AVG_LOAN_A
         raise ValueError("avg_loan_amnt must lie in (0, 1e7]")
     keys = list(keys)
     g = grid_cells(population, keys, points, sums={"rr": F.col("return_rate")})
+    g = guard(g, F.col("_nulls_rr") > 0, "population has a NULL return rate")
     approved = F.col("approved_count")
     mean = F.when(approved > 0, F.col("approved_rr") / approved)
-    mean = _fail_if(F.col("_nulls_rr") > 0, "population has a NULL return rate", mean)
     return g.select(*keys, "grid_index", "cutoff", "approved_count",
                     (approved / F.col("_pop_n")).alias("approval_rate"),
                     mean.alias("mean_return"),
@@ -206,9 +220,8 @@ def optimal_cutoff(curve: DataFrame, keys=("model_type",)) -> DataFrame:
     best = curve.groupBy(*keys).agg(
         F.max_by(F.when(p.isNotNull(), point), F.when(p.isNotNull(), F.struct(p, -F.col("grid_index"))))
         .alias("_b"))
-    checked = _fail_if(F.col("_b").isNull(), "no defined profit point", F.col("_b"))
-    return best.select(*keys, checked.alias("_b")).select(
-        *keys, "_b.grid_index", "_b.cutoff", "_b.approval_rate", "_b.expected_annual_profit")
+    checked = guard(best, F.col("_b").isNull(), "no defined profit point")
+    return checked.select(*keys, "_b.grid_index", "_b.cutoff", "_b.approval_rate", "_b.expected_annual_profit")
 
 
 def profit_uplift(curve: DataFrame, optimum: DataFrame, current_cutoff: float = config.DEFAULT_CUTOFF,

@@ -301,3 +301,31 @@ def test_best_merge_matches_exhaustive_search():
             assert got == [(0, 7)]
         else:
             assert total == pytest.approx(best, abs=1e-12)
+
+
+def test_guards_fire_even_when_only_counting(spark):
+    scored = spark.createDataFrame([("1", 2015, "champion", None, 0), ("2", 2015, "champion", 500.0, 1)],
+                                   "applicant_id string, vintage int, model_type string, score double, bad_flag int")
+    with pytest.raises(Exception, match="without score or label"):
+        policy.select_population(scored, "champion", 2015).count()
+    pop = spark.createDataFrame([("m", 500.0, 0, None), ("m", 600.0, 1, 0.1)],
+                                "model_type string, score double, bad_flag int, return_rate double")
+    with pytest.raises(Exception, match="NULL return rate"):
+        policy.profit_curve(pop).count()
+    zero = spark.createDataFrame([(0.0, 1.0, 0.0)], "loan_amnt double, total_pymnt double, recoveries double")
+    with pytest.raises(Exception, match="zero principal"):
+        policy.loan_profit(zero).count()
+    pairs = spark.createDataFrame([("1", "champion", 500.0, 0), ("1", "challenger", 600.0, 1)],
+                                  "applicant_id string, model_type string, score double, bad_flag int")
+    with pytest.raises(Exception, match="disagree"):
+        policy.swap_set(pairs, 550).count()
+    raw = spark.createDataFrame([("7", "Dec-2015")], "id string, issue_d string")
+    with pytest.raises(Exception, match="without a loan"):
+        policy.enrich_scored(pairs.select("applicant_id").distinct(),
+                             raw.select("id", *[F.lit(None).cast("double").alias(c) for c in
+                                                ("loan_amnt", "annual_inc", "dti", "delinq_2yrs", "inq_last_6mths",
+                                                 "pub_rec")], F.lit(None).cast("string").alias("revol_util"),
+                                        "issue_d")).count()
+    flat = spark.createDataFrame([(600.0,)] * 5, "score double")
+    with pytest.raises(Exception, match="fewer than two"):
+        grades.fit_grade_edges(flat).count()
