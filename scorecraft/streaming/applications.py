@@ -26,6 +26,7 @@ HORIZON_DAYS = 30
 def new_requests(spark: SparkSession, batch: DataFrame, ledger: str, horizon_days: int = HORIZON_DAYS):
     """Earliest delivery of each request of the batch not yet handled, with its day of receipt."""
     firsts = scoring.first_deliveries(batch).withColumn("received_day", F.to_date("received_at")).cache()
+    # The caller unpersists the result once written.
     if exists(spark, ledger):
         low = firsts.agg(F.min("received_day")).collect()[0][0]
         if low is not None:
@@ -51,6 +52,7 @@ def score_stream(spark: SparkSession, folder: str, pattern: str, out: str, check
         scored = scoring.score_applicants(fresh, scorecard, scales).join(
             fresh.select("request_id", "received_day"), "request_id")
         publish_parquet(scored, f"{out}/batch={batch_id:012d}", partition_by=["received_day"])
+        fresh.unpersist()
 
     stream = file_stream(spark, folder, pattern, schema, max_files)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
@@ -94,6 +96,7 @@ def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
             fresh = new_requests(spark, batch, ledger, horizon_days)
             publish_parquet(fresh.select("request_id", "received_at", *DRIFT_VARIABLES, "received_day"),
                             f"{ledger}/batch={batch_id:012d}", partition_by=["received_day"])
+            fresh.unpersist()
         fresh = spark.read.parquet(f"{ledger}/batch={batch_id:012d}")
         added = stability.actual_counts(_long(fresh), cuts, "value", ["variable"], keys)
         old = counts.read(spark)

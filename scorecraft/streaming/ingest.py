@@ -1,8 +1,9 @@
 """Incremental ingest: each newly landed loan export joins the cohort table.
 
 Every micro-batch keeps the cohort rows of its files whose loan id is not yet
-in the table and writes them under its own batch folder, partitioned by
-vintage; ids with an unparseable issue date go to a small ledger. A replayed
+in the table (reading only the vintage partitions the batch touches, since
+copies of a loan share its vintage) and writes them under its own batch
+folder, partitioned by vintage; ids with an unparseable issue date go to a small ledger. A replayed
 batch finds its folders complete and writes nothing, so after a stop and
 restart no file is skipped or applied twice.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from scorecraft import config
 from scorecraft.operators.sample import cohort_condition, loan_rows, vintage_of
 from scorecraft.plans import inputs
@@ -31,11 +34,15 @@ def ingest_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
     def apply(batch: DataFrame, batch_id: int):
         rows = batch.select(*config.LOAN_COLUMN_NAMES)
         cohort = loan_rows(rows, [*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage")],
-                           where=cohort_condition())
-        seen = existing(cohort_root, ["id"])
+                           where=cohort_condition()).cache()
+        seen = existing(cohort_root, ["id", "vintage"])
         if seen is not None:
+            # Copies of a loan share its vintage: only those partitions are read.
+            vintages = [r["vintage"] for r in cohort.select("vintage").distinct().collect()]
+            seen = seen.where(F.col("vintage").isin(*vintages)).select("id")
             cohort = cohort.join(seen, "id", "left_anti")
         publish_parquet(cohort, f"{cohort_root}/batch={batch_id:012d}", partition_by=["vintage"])
+        cohort.unpersist()
         bad = loan_rows(rows, ["id"], where=vintage_of().isNull())
         seen_bad = existing(bad_root, ["id"])
         if seen_bad is not None:
