@@ -24,17 +24,18 @@ HORIZON_DAYS = 30
 
 
 def new_requests(spark: SparkSession, batch: DataFrame, ledger: str, horizon_days: int = HORIZON_DAYS):
-    """Earliest delivery of each request of the batch not yet handled, with its day of receipt."""
-    firsts = scoring.first_deliveries(batch).withColumn("received_day", F.to_date("received_at")).cache()
-    # The caller unpersists the result once written.
+    """Earliest delivery of each request of the batch not yet handled, with its day of
+    receipt; cached, for the caller to unpersist once written."""
+    firsts = scoring.first_deliveries(batch).withColumn("received_day", F.to_date("received_at"))
     if exists(spark, ledger):
-        low = firsts.agg(F.min("received_day")).collect()[0][0]
+        # The earliest receipt of any delivery bounds the days a repeat can belong to.
+        low = batch.agg(F.min(F.to_date("received_at"))).collect()[0][0]
         if low is not None:
             seen = (spark.read.parquet(ledger)
                     .where(F.col("received_day") >= F.date_sub(F.lit(low), horizon_days))
                     .select("request_id"))
             firsts = firsts.join(seen, "request_id", "left_anti")
-    return firsts
+    return firsts.cache()
 
 
 def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
