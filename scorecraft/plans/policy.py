@@ -64,7 +64,7 @@ def optimal_cutoff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profit_uplift(spark: SparkSession, base: str, current_cutoff: float = config.DEFAULT_CUTOFF) -> DataFrame:
-    curve = profit_curve(spark, base).cache()
+    curve = profit_curve(spark, base)
     return policy.profit_uplift(curve, policy.optimal_cutoff(curve), current_cutoff)
 
 

@@ -107,6 +107,7 @@ def monotone_grades(spark: SparkSession, base: str) -> DataFrame:
     scores = _train_scores(spark, base).cache()
     edges = grades.fit_grade_edges(scores).collect()[0]["edges"]
     out = grades.monotone_grades(scores, list(edges))
+    scores.unpersist()
     return out
 
 
