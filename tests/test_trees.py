@@ -8,6 +8,7 @@ from scorecraft.operators import trees
 
 
 def made_up_loans(spark, n=600, seed=0):
+    # Loans made up for the test, with a planted risk pattern and some missing values.
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):
