@@ -64,8 +64,8 @@ def scorecard_table(spark: SparkSession, base: str) -> DataFrame:
 def _retrained_bins(spark: SparkSession, base: str):
     """The deployed bins with WOE recomputed on train, and the selected variables in rank order."""
     card = inputs.scorecard(spark, base)
-    train = inputs.train_split(spark, base)
-    table = woe.binning_table(train, card)
+    train = inputs.train_split(spark, base).cache()
+    table = woe.binning_table(train, card).cache()
     fresh = {(r["variable"], r["bin_id"]): r["woe"] for r in table.select("variable", "bin_id", "woe").collect()}
     bins = [replace(b, woe=float(fresh.get((b.variable, b.bin_id), 0.0))) for b in card.bins]
     ranking = woe.iv_ranking(table)
@@ -73,6 +73,7 @@ def _retrained_bins(spark: SparkSession, base: str):
     chosen = woe.select_features(ranking, corr).where("selected").select("variable").collect()
     ranks = {r["variable"]: r["rank"] for r in ranking.collect()}
     selected = sorted((r["variable"] for r in chosen), key=lambda v: ranks[v])
+    table.unpersist()
     return replace(card, bins=bins), selected, train
 
 
@@ -81,7 +82,9 @@ def fit_scorecard(spark: SparkSession, base: str) -> DataFrame:
     from scorecraft.operators.linear import fit_logistic
     card, selected, train = _retrained_bins(spark, base)
     encoded = woe.woe_encode(train, card, keep=("bad_flag",))
-    return fit_logistic(encoded, [f"woe_{v}" for v in selected], names=selected, label="bad_flag")
+    fitted = fit_logistic(encoded, [f"woe_{v}" for v in selected], names=selected, label="bad_flag")
+    train.unpersist()
+    return fitted
 
 
 def coefficient_signs(spark: SparkSession, base: str) -> DataFrame:
