@@ -252,7 +252,8 @@ CATEGORIZE_TEXT_SQL = f"""WITH {LOANS_CTE}, {_TOP_CTE}
 SELECT id, split, title_category FROM categorized"""
 
 TEXT_WOE_TABLE_SQL = f"""WITH {LOANS_CTE}, {_TOP_CTE},
-c AS (SELECT title_category, count(*) AS n, sum(bad_flag) AS n_bad, count(*) - sum(bad_flag) AS n_good
+c AS (SELECT title_category, count(*) AS n, CAST(sum(bad_flag) AS BIGINT) AS n_bad,
+             CAST(count(*) - sum(bad_flag) AS BIGINT) AS n_good
       FROM categorized WHERE split = 'train' GROUP BY title_category),
 t AS (SELECT sum(n_bad) AS B, sum(n_good) AS G FROM c)
 SELECT title_category, n, n_bad, n_good,

@@ -101,7 +101,7 @@ SELECT applicant_id, vintage, model_type, score, pd, grade, bad_flag, int_rate,
 FROM pop WHERE model_type = 'champion'"""
 
 CUTOFF_LOOKUP_SQL = f"""WITH {_POP}
-SELECT model_type, 546.0 AS cutoff, count(*) FILTER (WHERE score >= 546) / count(*) AS approval_rate,
+SELECT model_type, CAST(546 AS DOUBLE) AS cutoff, count(*) FILTER (WHERE score >= 546) / count(*) AS approval_rate,
        avg(bad_flag) FILTER (WHERE score >= 546) AS bad_rate,
        avg(bad_flag) FILTER (WHERE score < 546) AS bad_rate_rejected,
        count(*) FILTER (WHERE score >= 546) AS approved_count
@@ -163,7 +163,7 @@ opt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_type ORDE
                        FROM curve WHERE expected_annual_profit IS NOT NULL) WHERE rn = 1),
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_type ORDER BY abs(cutoff - 546), grid_index)
                                AS rn FROM curve) WHERE rn = 1)
-SELECT c.model_type, 546.0 AS current_cutoff, c.cutoff AS snapped_cutoff, abs(c.cutoff - 546) AS snap_distance,
+SELECT c.model_type, CAST(546 AS DOUBLE) AS current_cutoff, c.cutoff AS snapped_cutoff, abs(c.cutoff - 546) AS snap_distance,
        abs(c.cutoff - 546) > 5 AS snap_warning, o.cutoff AS optimal_cutoff,
        round(100 * (o.approval_rate - c.approval_rate), 2) AS approval_delta_pp,
        round(o.expected_annual_profit - c.expected_annual_profit, 2) AS profit_delta

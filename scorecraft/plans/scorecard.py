@@ -189,7 +189,8 @@ SELECT id, logit, pd, {points_sql('pd')} AS score FROM sc"""
 
 _BIN_CTE = f"""tb AS (SELECT x.*, {', '.join(_lookup_sql(v, 'x.' + v, 'bin_id', 'NULL') + f' AS bin_{v}' for v in _VARS)} FROM train x),
 cells AS ({' UNION ALL '.join(f"SELECT '{v}' AS variable, bin_{v} AS bin_id, bad_flag FROM tb" for v in _VARS)}),
-cnt AS (SELECT variable, bin_id, count(*) AS n, sum(bad_flag) AS n_bad FROM cells WHERE bin_id IS NOT NULL GROUP BY ALL),
+cnt AS (SELECT variable, bin_id, count(*) AS n, CAST(sum(bad_flag) AS BIGINT) AS n_bad FROM cells
+        WHERE bin_id IS NOT NULL GROUP BY ALL),
 tot AS (SELECT sum(bad_flag) AS B, count(*) - sum(bad_flag) AS G FROM train),
 bt AS (SELECT b.variable, b.bin_id, b.kind, COALESCE(c.n, 0) AS n, COALESCE(c.n_bad, 0) AS n_bad,
               COALESCE(c.n, 0) - COALESCE(c.n_bad, 0) AS n_good, t.B, t.G
