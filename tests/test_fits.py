@@ -51,3 +51,25 @@ def test_select_features_follows_the_rules(spark, sf001):
         assert r["selected"] == (hit is None) and r["corr_with"] == hit
         if hit is None:
             kept.append(v)
+
+
+def test_developed_champion_round_trips(spark, sf0001):
+    from pyspark.sql import functions as F
+    from scorecraft.operators.scorecard import apply_scorecard
+    from scorecraft.plans import inputs
+    from scorecraft.sources import GradeScales, Scorecard, job_dir
+    terms = scorecard.develop_champion(spark, sf0001).collect()
+    root = job_dir(spark, "develop_champion_champion-dev", inputs.fingerprint(spark, sf0001, ["loan_book"]))
+    card = Scorecard.load(spark.read.parquet(f"{root}/scorecard_bins"), spark.read.parquet(f"{root}/scorecard_terms"))
+    scales = GradeScales.load(spark.read.parquet(f"{root}/grade_edges"))
+    assert sorted(card.variables) == sorted(r["variable"] for r in terms if r["variable"] != "(intercept)")
+    assert all(card.coefficients[v] == next(r["coefficient"] for r in terms if r["variable"] == v)
+               for v in card.variables)
+    edges = scales.edges["champion"]
+    assert edges == sorted(set(edges)) and len(edges) >= 2
+    train = inputs.train_split(spark, sf0001)
+    scored = apply_scorecard(train, card, keep=("id", "bad_flag")).withColumn(
+        "grade", scales.grade("score", F.lit("champion")))
+    rates = sorted(((r["grade"], r["rate"]) for r in
+                    scored.groupBy("grade").agg(F.avg("bad_flag").alias("rate")).collect()))
+    assert [g for g, _ in rates] == list(range(1, len(edges)))
