@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorecraft import config
 
 MAX_MODEL_ROWS = 100_000
 

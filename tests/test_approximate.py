@@ -1,7 +1,6 @@
 """Approximate jobs keep their stated error bounds on the sample tables."""
 
 import numpy as np
-import pytest
 
 from scorecraft import config
 from scorecraft.plans import development, inputs, scorecard, validation
