@@ -20,7 +20,7 @@ from scorecraft.llm.texts import LOWER, normal, shingle_hashes
 
 SEED_WORDS = 5
 WINDOW = 20
-MARGIN = WINDOW + SEED_WORDS + 8
+MARGIN = 5 * (WINDOW + SEED_WORDS)
 MAX_SHIFT = 8
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.llm import mixing, packing, passages, quality, simhash
+from scorecraft.llm import covertree, mixing, neighbours, packing, passages, quality, simhash, suffixtree, urls, webpages
 from scorecraft.llm.tables import read
 
+URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("allow", "example.org/en/1"),
+             urls.Rule("allow", "com/fr/"), urls.Rule("block", "com/de/")]
+
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """Every reading of every document in a mix that reads no source more than twice."""
@@ -20,6 +23,23 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, base, "documents"), shingle=4, max_bits=4)
 
 
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block for every page's URL: by the rules, else by trees trained on what the rules judge."""
+    return urls.judge_urls(read(spark, base, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.search(read(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_log_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model score of every document, learnt from four of five folds."""
+    held_out = quality.held_out("doc_id", folds=5, fold=1)
+    scored = suffixtree.score_documents(read(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack(read(spark, base, "documents"), capacity=2048, end_id=1)
@@ -37,3 +57,13 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of at least 50 words that an earlier document has too, exact or with few changes."""
     return passages.repeated_passages(read(spark, base, "documents"), min_words=50, similarity=0.8).drop("digest")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Links at a cosine of 0.98 or more within each label, and the group each embedding belongs to."""
+    return covertree.near_duplicate_vectors(read(spark, base, "embeddings"), least=0.98)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    return webpages.extract_main_text(read(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
