@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecraft.llm.tables import Scratch, spare
+from scorecraft.llm.tables import Scratch, spare, split
 from scorecraft.llm.texts import LOWER, normal, shingle_hashes
 
 SEED_WORDS = 5
@@ -190,11 +190,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     # The words around both ends of each chain, cut out before they travel to the alignment.
     start = lambda side: F.greatest(F.lit(0), F.col("anchors")[0][side] - MARGIN)
-    wanted = found.select("chain", F.explode(F.array(
+    wanted = scratch.save(found.select("chain", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("digest").alias("digest"), start("a").alias("from"), (F.col("a_end") + MARGIN).alias("to")),
-        F.struct(F.lit(1).alias("side"), F.col("origin").alias("digest"), start("b").alias("from"), (F.col("b_end") + MARGIN).alias("to")))).alias("x")).select("chain", "x.*")
+        F.struct(F.lit(1).alias("side"), F.col("origin").alias("digest"), start("b").alias("from"), (F.col("b_end") + MARGIN).alias("to")))).alias("x")).select("chain", "x.*"))
     words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1))
-    texts = docs.select(_digest(docs).alias("digest"), "text")
+    texts, _ = split(docs.select(_digest(docs).alias("digest"), "text"), "digest", wanted)
     cuts = wanted.join(texts, "digest").select("chain", "side", F.array_join(F.slice(words, F.col("from") + 1, F.col("to") - F.col("from")), " ").alias("words"))
     sides = cuts.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.col("words"))).alias(n) for i, n in ((0, "own"), (1, "ref"))])
 
@@ -243,7 +243,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.8
     def cut(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
         return pa.array([without(t.as_py(), s.as_py()) if s.is_valid else t.as_py() for t, s in zip(texts, all_spans)], pa.string())
     text = F.arrow_udf(cut, "string")("text", spans)
-    rest = docs.withColumn(digest, _digest(docs)).join(found, digest, "left").withColumn("text", text)
+    unsure, rest = split(docs.withColumn(digest, _digest(docs)), digest, found)
+    cleaned = unsure.join(found, digest, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return rest.where(F.col(spans).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*[F.col(f"`{c}`") for c in docs.columns])
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
+    cleaned = cleaned.where(F.col(spans).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return rest.select(*columns).unionByName(cleaned.select(*columns))

@@ -19,6 +19,17 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable on executors, and bound what a worker receives at once.
+
+    Texts vary from a word to whole books, so Arrow batches are limited by size. A limit that the
+    session sets itself is kept.
+    """
+    ensure_importable(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 class Scratch:
     """Folders that one job writes its intermediate tables to."""
 
@@ -26,7 +37,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{shared_dir(spark)}/scorecraft/{job}-{uuid.uuid4().hex[:12]}"
         self._paths: dict[int, str] = {}
-        ensure_importable(spark)
+        prepare_workers(spark)
 
     def save(self, df: DataFrame, partition_by=()) -> DataFrame:
         path = f"{self.root}/{len(self._paths):03d}"
@@ -56,3 +67,16 @@ def spare(df: DataFrame, *names: str) -> list[str]:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """`df` with a unique row number; save the result before relying on it twice."""
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def split(df: DataFrame, key: str, keys: DataFrame, slots: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
+    """Rows of `df` whose `key` may be among `keys` (same column name), and the rows whose key is not.
+
+    Keys are hashed to `slots` numbers, which bounds what is broadcast. Wide rows of the second part
+    need no shuffle to be told from the others; only the first part has to be joined exactly.
+    """
+    slot, = spare(df, "slot")
+    number = F.pmod(F.xxhash64(key), F.lit(slots)).alias(slot)
+    taken = F.broadcast(keys.select(number).distinct())
+    numbered_rows = df.select("*", number)
+    return tuple(numbered_rows.join(taken, slot, how).drop(slot) for how in ("left_semi", "left_anti"))
