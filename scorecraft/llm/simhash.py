@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.components import components, merge_labels
-from scorecraft.llm.tables import Scratch, numbered, spare
+from scorecraft.llm.tables import Scratch, numbered, spare, split
 from scorecraft.llm.texts import normal, shingle_hashes
 
 BYTES = 8
@@ -133,4 +133,6 @@ def keep_one(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.col(row).alias("row"))).alias("first")
     groups = _with_components(scratch.save(rows.groupBy(F.col(fp).alias("fp")).agg(first)), scratch, max_bits)
     kept = groups.groupBy("node").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
-    return rows.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    dropped = scratch.save(rows.select(row).join(kept, row, "left_anti"))
+    unsure, rest = split(rows, row, dropped)
+    return rest.unionByName(unsure.join(dropped, row, "left_anti")).select(*[F.col(f"`{c}`") for c in docs.columns])
