@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from scorecraft.sources.runtime import ensure_importable
+from scorecraft.llm.tables import prepare_workers
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -101,7 +101,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 204
     and offset in that sequence. Every token lies in exactly one piece. Null ids stay null and repeated
     rows are packed each time. The tokenizer file defaults to byte_bpe_50k.json in $TOKENIZER_DIR.
     """
-    ensure_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def run(batches):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecraft.sources.runtime import ensure_importable
+from scorecraft.llm.tables import prepare_workers
 
 PASSAGE_WORDS = 50
 FEATURES = ("upper", "digits", "stops", "symbols", "word_length", "distinct", "length")
@@ -121,7 +121,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -
     holds a bounded sample of passage features. Null labels and ids take no part; of repeated labels
     of one document the higher counts.
     """
-    ensure_importable(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     picked = (labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id") & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
