@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # Month abbreviations as the export writes them, in calendar order.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_MONTH_PATTERN = "^(" + "|".join(MONTH_ABBREVIATIONS) + ")-[0-9]{4}$"
+_MONTH_PATTERN = "^(" + "|".join(MONTH_ABBREVIATIONS) + r")-[0-9]{4}\z"
 _WHITESPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -21,7 +21,7 @@ def _col(c) -> Column:
 
 def all_digits(c) -> Column:
     """True when the text is one or more ASCII digits (a loan id, not a summary line)."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def month_start(c) -> Column:
@@ -53,6 +53,11 @@ def parse_percent(c) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
+def utc_day(c) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def nan_to_null(c) -> Column:
     """NaN becomes NULL, so a NaN never passes a comparison as 'greater than everything'."""
     col = _col(c)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.operators.quantiles import approx_percentile_arrays
+from scorecraft.sources.deployed import small_side
 from scorecraft.sources.runtime import ensure_importable
 
 BIN_SCHEMA = ("variable string, bin_id int, kind string, lo double, hi double, categories array<string>, "
@@ -33,14 +34,14 @@ def _iv_terms(g: float, b: float, G: float, B: float):
     return w, (gs - bs) * w
 
 
-def best_merge(n: list, nb: list, min_n: float, directions=("up", "down")) -> list:
+def best_merge(n: list, nb: list, min_n: float, directions=("up", "down"), totals=None) -> list:
     """Segments [(i, j)] of an ordered list of pre-bins maximising total IV under the
-    monotone, minimum-size and both-classes constraints; one segment if none fits."""
+    monotone, minimum-size and both-classes constraints; one segment if none fits.
+    `totals` are the goods and bads of all rows, those with missing values included."""
     m = len(n)
     if m == 0:
         return []
-    G = float(sum(n) - sum(nb)) or 1.0
-    B = float(sum(nb)) or 1.0
+    G, B = totals or (float(sum(n) - sum(nb)) or 1.0, float(sum(nb)) or 1.0)
     pn, pb = [0], [0]
     for a, b in zip(n, nb):
         pn.append(pn[-1] + a)
@@ -100,7 +101,7 @@ def _merge_group(min_share: float, categorical: bool):
         else:
             real = real.sort_values("prebin")
         n, nb = real["n"].tolist(), real["n_bad"].tolist()
-        segments = best_merge(n, nb, min_share * total_n, ("up",) if categorical else ("up", "down"))
+        segments = best_merge(n, nb, min_share * total_n, ("up",) if categorical else ("up", "down"), (G, B))
         rows = []
         for bin_id, (i, j) in enumerate(segments, start=1):
             part = real.iloc[i:j]
@@ -121,18 +122,23 @@ def _merge_group(min_share: float, categorical: bool):
     return run
 
 
+def _label(label: str):
+    """The outcome; a row without one stops the fit."""
+    return F.when(F.col(label).isNull(), F.raise_error(F.lit("NULL label"))).otherwise(F.col(label))
+
+
 def fit_numeric_bins(train: DataFrame, variables, label: str = "bad_flag", n_prebins: int = 20,
                      min_share: float = 0.05) -> DataFrame:
     """Monotone IV-maximising range bins per numeric variable, plus a missing bin."""
     cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"))
                       for v in variables])
-    long = train.select(F.col(label).alias("_y"), F.inline(cells))
+    long = train.select(_label(label).alias("_y"), F.inline(cells))
     probs = [i / n_prebins for i in range(1, n_prebins)]
     edges = approx_percentile_arrays(long, "value", probs, ["variable"], name="_q").select(
         "variable", F.array_sort(F.array_distinct("_q")).alias("_e"))
     x = F.col("value")
     prebin = F.size(F.filter("_e", lambda e: e <= x))
-    counts = (long.join(edges, "variable", "left")
+    counts = (long.join(small_side(edges), "variable", "left")
               .withColumn("prebin", F.when(x.isNotNull(), prebin))
               .groupBy("variable", "prebin")
               .agg(F.count("*").alias("n"), F.sum("_y").alias("n_bad"), F.first("_e").alias("_e")))
@@ -149,7 +155,7 @@ def fit_categorical_bins(train: DataFrame, variables, label: str = "bad_flag",
     """Groups of categories of similar bad rate per categorical variable, plus a missing bin."""
     cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("value"))
                       for v in variables])
-    counts = (train.select(F.col(label).alias("_y"), F.inline(cells))
+    counts = (train.select(_label(label).alias("_y"), F.inline(cells))
               .groupBy("variable", F.col("value").alias("slot"))
               .agg(F.count("*").alias("n"), F.sum("_y").alias("n_bad"))
               .select("variable", F.lit(None).cast("int").alias("prebin"), "slot", "n", "n_bad",

@@ -126,13 +126,16 @@ def swap_set(scored: DataFrame, cutoff: float = config.DEFAULT_CUTOFF,
     challenger (swap_in) or only the champion (swap_out). Applicants scored by one
     model are dropped; all four segments are always returned.
 
-    Fails on a NULL score or label, an applicant scored twice by one model, or
+    Fails if either model has no rows, on a NULL score or label, an applicant scored twice by one model, or
     two models disagreeing on an applicant's outcome. The checks travel with the
     segment counts into a full join with the segment names, so no optimisation
     can drop them, whatever the caller selects.
     """
     spark = scored.sparkSession
     s, y, m = F.col("score"), F.col("bad_flag"), F.col("model_type")
+    absent = [x for x in (champion, challenger) if not scored.where(m == x).limit(1).collect()]
+    if absent:
+        raise ValueError(f"no scored rows for {' and '.join(absent)}")
     per = (scored.where(m.isin(champion, challenger))
            .groupBy("applicant_id")
            .agg(F.count_if(m == champion).alias("_nc"), F.count_if(m == challenger).alias("_nh"),

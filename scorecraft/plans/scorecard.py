@@ -78,11 +78,16 @@ def _retrained_bins(spark: SparkSession, base: str):
 
 
 def fit_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    """L2-penalised (strength one) logistic fit on the train WOE of the selected variables."""
+    """L2-penalised (strength one) logistic fit on the train WOE of the selected variables.
+
+    WOE takes one value per bin, so the fit runs on the counts of distinct rows.
+    """
     from scorecraft.operators.linear import fit_logistic
     card, selected, train = _retrained_bins(spark, base)
     encoded = woe.woe_encode(train, card, keep=("bad_flag",))
-    fitted = fit_logistic(encoded, [f"woe_{v}" for v in selected], names=selected, label="bad_flag")
+    columns = [f"woe_{v}" for v in selected]
+    counted = encoded.groupBy(*columns, "bad_flag").agg(F.count("*").cast("double").alias("rows"))
+    fitted = fit_logistic(counted, columns, names=selected, label="bad_flag", weight="rows")
     train.unpersist()
     return fitted
 

@@ -8,6 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.plans.reference_sql import points_sql as _points
+from scorecraft.functions.parsing import utc_day
 from scorecraft.operators import grades, scoring, stability
 from scorecraft.operators.scored import latest_scores
 from scorecraft.operators.scorecard import apply_scorecard
@@ -84,14 +86,13 @@ def drift_table(train: DataFrame, requests: DataFrame) -> DataFrame:
         return df.select(*extra, F.inline(cells))
 
     expected = long(train, [])
-    month = F.trunc(F.col("received_at"), "month").cast("date")
+    month = F.trunc(utc_day("received_at"), "month")
     actual = long(requests.withColumn("month", month), ["month"])
     return stability.psi_table(expected, actual, "value", ["variable"], ["month", "variable"]).select(
         "month", "variable", "psi", "band", "n_bins", "n_actual")
 
 
 # Reference SQL of the jobs above.
-from scorecraft.plans.reference_sql import points_sql as _points  # noqa: E402
 
 _REQ = """req AS (SELECT request_id, fico_range_low, annual_inc, dti, home_ownership, revol_util,
                        inq_last_6mths, purpose FROM applications
@@ -124,12 +125,12 @@ SELECT request_id, {_ERRORS} AS errors, {_WARNINGS} AS warnings FROM req"""
 def _applicant_score_sql() -> str:
     from scorecraft.plans.scorecard import _VARS, _woe_sql
     woes = ", ".join(f"{_woe_sql(v, 'r.' + v)} AS woe_{v}" for v in _VARS)
-    coef = lambda v: f"(SELECT coefficient FROM scorecard_terms WHERE variable = '{v}')"
-    label = lambda v: f"(SELECT label FROM scorecard_terms WHERE variable = '{v}')"
-    pos = lambda v: f"(SELECT position FROM scorecard_terms WHERE variable = '{v}')"
-    safest = lambda v: (f"(SELECT CASE WHEN {coef(v)} < 0 THEN max(woe) ELSE min(woe) END FROM scorecard_bins "
+    coef = lambda v: f"(SELECT coefficient FROM scorecard_terms WHERE variable = '{v}')"
+    label = lambda v: f"(SELECT label FROM scorecard_terms WHERE variable = '{v}')"
+    pos = lambda v: f"(SELECT position FROM scorecard_terms WHERE variable = '{v}')"
+    safest = lambda v: (f"(SELECT CASE WHEN {coef(v)} < 0 THEN max(woe) ELSE min(woe) END FROM scorecard_bins "
                         f"WHERE variable = '{v}' AND kind <> 'missing')")
-    lost = lambda v: f"greatest(0, (20 / ln(2)) * {coef(v)} * (woe_{v} - {safest(v)}))"
+    lost = lambda v: f"greatest(0, (20 / ln(2)) * {coef(v)} * (woe_{v} - {safest(v)}))"
     cells = ", ".join(f"{{'neg': -{lost(v)}, 'pos': {pos(v)}, 'variable': '{v}', 'label': {label(v)}}}" for v in _VARS)
     logit = " + ".join([coef("(intercept)")] + [f"{coef(v)} * woe_{v}" for v in _VARS])
     return f"""enc AS (SELECT r.*, {woes} FROM req r),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.plans.reference_sql import psi_sql
 from scorecraft import config
 from scorecraft.functions import pd_to_points
 from scorecraft.operators import grades, metrics, stability
@@ -196,7 +197,6 @@ v AS (SELECT model_type, bool_and(prev IS NULL OR bad_rate >= prev) AS monotone,
 SELECT m.model_type, COALESCE(v.monotone, true) AS monotone, CAST(COALESCE(v.n, 0) AS INTEGER) AS n_grades_used
 FROM (SELECT DISTINCT model_type FROM gt) m LEFT JOIN v ON m.model_type = v.model_type"""
 
-from scorecraft.plans.reference_sql import psi_sql  # noqa: E402
 
 _SCORE_PSI_CTE = f"""{LOANS_CTE}, {SCORED_CTE.strip()},
 {psi_sql("SELECT model_type, score AS x FROM scored WHERE vintage = 2014",

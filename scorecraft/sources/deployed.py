@@ -26,6 +26,17 @@ def collect_bounded(df: DataFrame, limit: int = MAX_MODEL_ROWS, what: str = "tab
     return rows
 
 
+def small_side(df: DataFrame, limit: int = 5_000) -> DataFrame:
+    """A table of one row per group, to be joined with data rows on the group.
+
+    Up to `limit` rows are collected and broadcast, so a few large groups are not
+    gathered in as many tasks. Beyond it the groups spread over many tasks by
+    themselves, and the table is returned for an ordinary join.
+    """
+    rows = df.limit(limit + 1).collect()
+    return df if len(rows) > limit else F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -57,14 +68,15 @@ class Scorecard:
     def load(cls, bins_df: DataFrame, terms_df: DataFrame, model_version: str | None = None):
         """Read a scorecard from its bin and term tables.
 
-        Without `model_version`, the tables must hold one version, or the
-        greatest version name present in the terms is taken.
+        Without `model_version`, the terms must hold one version.
         """
         term_rows = collect_bounded(terms_df, what="scorecard_terms")
         versions = sorted({r["model_version"] for r in term_rows})
         if not versions:
             raise ValueError("scorecard_terms is empty")
-        version = model_version or versions[-1]
+        if model_version is None and len(versions) > 1:
+            raise ValueError(f"scorecard_terms holds the versions {versions}; name one")
+        version = model_version or versions[0]
         term_rows = [r for r in term_rows if r["model_version"] == version]
         bin_rows = [r for r in collect_bounded(bins_df.where(F.col("model_version") == version),
                                                what="scorecard_bins")]
@@ -206,9 +218,18 @@ class HardRule:
     op: str
     threshold: float
     active: bool = True
+    condition: Column | str | None = None
+
+    @classmethod
+    def where(cls, rule_id: str, description: str, condition: Column | str) -> HardRule:
+        """A rule that excludes the rows on which a column or SQL condition holds."""
+        return cls(rule_id, description, "", "", 0.0, condition=condition)
 
     def predicate(self, value=None) -> Column:
         """True when the rule excludes the row; NULL input excludes nobody."""
+        if self.condition is not None:
+            free = F.expr(self.condition) if isinstance(self.condition, str) else self.condition
+            return F.coalesce(free, F.lit(False))
         x = _col(value if value is not None else self.variable)
         t = F.lit(self.threshold)
         ops = {">": x > t, ">=": x >= t, "<": x < t, "<=": x <= t}

@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             return current
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/scorecraft-checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -69,20 +71,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _put_in_place(spark: SparkSession, staging: str, path: str) -> bool:
+    """Rename a complete staging folder to `path`; False if that is taken."""
+    fs, target = _hadoop_fs(spark, path)
+    _, source = _hadoop_fs(spark, staging)
+    return not fs.exists(target) and bool(fs.rename(source, target))
+
+
 def publish_parquet(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write `df` once to `path` and return the folder holding the complete result.
 
     Outputs are keyed by their inputs (see path_fingerprint), so a complete
     folder at `path` already holds these rows and is reused. Otherwise the rows
     go to a staging folder made by this call, which is renamed into place once
-    complete; readers never see a half-written table. If `path` is taken by an
-    incomplete earlier attempt, the staging folder itself is returned.
-    Existing folders are never deleted.
+    complete. Its name starts with an underscore, so readers of the parent folder
+    skip what an interrupted write leaves behind. Fails if `path` is taken by
+    anything but a complete result. Existing folders are never deleted.
     """
     spark = df.sparkSession
     if exists(spark, f"{path}/_SUCCESS"):
         return path
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}-{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -90,9 +100,6 @@ def publish_parquet(df: DataFrame, path: str, partition_by=(), fmt: str = "parqu
         writer.option("header", True).csv(staging)
     else:
         writer.format(fmt).save(staging)
-    fs, target = _hadoop_fs(spark, path)
-    _, source = _hadoop_fs(spark, staging)
-    if fs.exists(target):
-        return staging
-    fs.mkdirs(target.getParent())
-    return path if fs.rename(source, target) else staging
+    if _put_in_place(spark, staging, path) or exists(spark, f"{path}/_SUCCESS"):
+        return path
+    raise RuntimeError(f"{path} holds an incomplete result")

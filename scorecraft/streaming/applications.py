@@ -2,9 +2,8 @@
 
 A request is answered once, from its earliest delivery. Each micro-batch keeps
 the earliest delivery of every request in it and drops requests already
-handled, by an anti-join against a ledger of handled request ids partitioned
-by day of receipt; only days within `horizon_days` of the batch's earliest
-receipt are read, since redeliveries arrive within that horizon. Outputs are
+handled, by an anti-join against the ids in the ledger of handled requests,
+however long ago they were. Outputs are
 written per batch, so a replayed batch changes nothing.
 """
 
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.functions.parsing import utc_day
 from scorecraft.operators import scoring, stability
 from scorecraft.plans import inputs
 from scorecraft.plans.serving import DRIFT_VARIABLES
@@ -20,21 +20,16 @@ from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import APPLICATION_COLUMNS
 from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up
 
-HORIZON_DAYS = 30
+RESULT_COLUMNS = ["request_id", "valid", "errors", "warnings", "score", "pd", "grade", "reasons", "model_version"]
 
 
-def new_requests(spark: SparkSession, batch: DataFrame, ledger: str, horizon_days: int = HORIZON_DAYS):
+def new_requests(spark: SparkSession, batch: DataFrame, ledger: str):
     """Earliest delivery of each request of the batch not yet handled, with its day of
     receipt; cached, for the caller to unpersist once written."""
-    firsts = scoring.first_deliveries(batch).withColumn("received_day", F.to_date("received_at"))
+    firsts = scoring.first_deliveries(batch).withColumn("received_day", utc_day("received_at"))
     if exists(spark, ledger):
-        # The earliest receipt of any delivery bounds the days a repeat can belong to.
-        low = batch.agg(F.min(F.to_date("received_at"))).collect()[0][0]
-        if low is not None:
-            seen = (spark.read.parquet(ledger)
-                    .where(F.col("received_day") >= F.date_sub(F.lit(low), horizon_days))
-                    .select("request_id"))
-            firsts = firsts.join(seen, "request_id", "left_anti")
+        seen = spark.read.schema(batch.select("request_id").schema).parquet(ledger).select("request_id")
+        firsts = firsts.join(seen, "request_id", "left_anti")
     return firsts.cache()
 
 
@@ -43,13 +38,13 @@ def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def score_stream(spark: SparkSession, folder: str, pattern: str, out: str, checkpoint: str, scorecard, scales,
-                 schema, max_files=None, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                 schema, max_files=None) -> DataFrame:
     """Append the scoring result of every new request to the table `out`."""
 
     def apply(batch: DataFrame, batch_id: int):
         if _batch_done(spark, out, batch_id):
             return
-        fresh = new_requests(spark, batch, out, horizon_days)
+        fresh = new_requests(spark, batch, out)
         scored = scoring.score_applicants(fresh, scorecard, scales).join(
             fresh.select("request_id", "received_day"), "request_id")
         publish_parquet(scored, f"{out}/batch={batch_id:012d}", partition_by=["received_day"])
@@ -57,8 +52,8 @@ def score_stream(spark: SparkSession, folder: str, pattern: str, out: str, check
 
     stream = file_stream(spark, folder, pattern, schema, max_files)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), checkpoint)
-    cols = ["request_id", "valid", "errors", "warnings", "score", "pd", "grade", "reasons", "model_version"]
-    return spark.read.parquet(out).select(*cols)
+    shape = scoring.score_applicants(spark.createDataFrame([], schema), scorecard, scales).select(*RESULT_COLUMNS)
+    return spark.read.schema(shape.schema).parquet(out).select(*RESULT_COLUMNS)
 
 
 def score_application_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -72,11 +67,11 @@ def score_application_stream(spark: SparkSession, base: str) -> DataFrame:
 def _long(df: DataFrame) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"))
                       for v in DRIFT_VARIABLES])
-    return df.select(F.trunc(F.col("received_at"), "month").cast("date").alias("month"), F.inline(cells))
+    return df.select(F.trunc(utc_day("received_at"), "month").alias("month"), F.inline(cells))
 
 
 def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str, train: DataFrame, schema,
-                 max_files=None, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                 max_files=None) -> DataFrame:
     """Monthly drift kept up to date as requests arrive; late requests count in their month.
 
     Bin counts per (month, variable) accumulate across micro-batches in a
@@ -94,17 +89,17 @@ def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
         if drift.latest(spark) == drift.path(batch_id):
             return
         if not _batch_done(spark, ledger, batch_id):
-            fresh = new_requests(spark, batch, ledger, horizon_days)
+            fresh = new_requests(spark, batch, ledger)
             publish_parquet(fresh.select("request_id", "received_at", *DRIFT_VARIABLES, "received_day"),
                             f"{ledger}/batch={batch_id:012d}", partition_by=["received_day"])
             fresh.unpersist()
-        fresh = spark.read.parquet(f"{ledger}/batch={batch_id:012d}")
+        fresh = spark.read.schema(batch.select("received_at", *DRIFT_VARIABLES).schema).parquet(f"{ledger}/batch={batch_id:012d}")
         added = stability.actual_counts(_long(fresh), cuts, "value", ["variable"], keys)
-        old = counts.read(spark)
+        old = counts.read(spark, added.schema)
         total = added if old is None else old.unionByName(added).groupBy(*keys, "_bin").agg(
             F.sum("_ca").alias("_ca"))
         path = counts.write(total, batch_id)
-        table = stability.psi_from_counts(cuts, e_counts, spark.read.parquet(path), ["variable"], keys)
+        table = stability.psi_from_counts(cuts, e_counts, spark.read.schema(total.schema).parquet(path), ["variable"], keys)
         drift.write(table.select("month", "variable", "psi", "band", "n_bins", "n_actual"), batch_id)
 
     stream = file_stream(spark, folder, pattern, schema, max_files)

@@ -56,12 +56,6 @@ class VersionedTable:
         return publish_parquet(df, self.path(version), partition_by=partition_by)
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-
-
 class BucketedState:
     """A keyed table split into hash buckets, each rewritten only when touched.
 

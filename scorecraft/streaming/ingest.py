@@ -28,50 +28,41 @@ def ingest_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
     """Run the incremental ingest over `folder` and return the cohort table."""
     cohort_root, bad_root = f"{out_root}/cohort", f"{out_root}/bad_issue_dates"
 
-    def existing(root, cols):
-        return spark.read.parquet(root).select(*cols) if exists(spark, root) and _has_batches(spark, root) else None
+    def existing(root, columns):
+        return spark.read.schema(columns).parquet(root) if exists(spark, root) else None
 
     def apply(batch: DataFrame, batch_id: int):
         rows = batch.select(*config.LOAN_COLUMN_NAMES)
-        cohort = loan_rows(rows, [*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage")],
+        found = loan_rows(rows, [*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage")],
                            where=cohort_condition()).cache()
-        seen = existing(cohort_root, ["id", "vintage"])
+        cohort = found
+        seen = existing(cohort_root, "id string, vintage int")
         if seen is not None:
             # Copies of a loan share its vintage: only those partitions are read.
             vintages = [r["vintage"] for r in cohort.select("vintage").distinct().collect()]
             seen = seen.where(F.col("vintage").isin(*vintages)).select("id")
             cohort = cohort.join(seen, "id", "left_anti")
         publish_parquet(cohort, f"{cohort_root}/batch={batch_id:012d}", partition_by=["vintage"])
-        cohort.unpersist()
+        found.unpersist()
         bad = loan_rows(rows, ["id"], where=vintage_of().isNull())
-        seen_bad = existing(bad_root, ["id"])
+        seen_bad = existing(bad_root, "id string")
         if seen_bad is not None:
             bad = bad.join(seen_bad, "id", "left_anti")
         publish_parquet(bad, f"{bad_root}/batch={batch_id:012d}")
 
     stream = file_stream(spark, folder, pattern, schema, max_files)
     run_until_caught_up(stream.writeStream.foreachBatch(apply), f"{out_root}/checkpoint")
-    return spark.read.parquet(cohort_root).select(*COHORT_COLUMNS)
-
-
-def _has_batches(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return any(s.getPath().getName().startswith("batch=") and
-               fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-               for s in fs.listStatus(p))
+    shape = spark.createDataFrame([], schema).select(*config.LOAN_COLUMN_NAMES, vintage_of().alias("vintage"))
+    return spark.read.schema(shape.schema).parquet(cohort_root).select(*COHORT_COLUMNS)
 
 
 def bad_issue_dates(spark: SparkSession, out_root: str) -> int:
     """Loans with an unparseable issue date over all ingested files, each counted once."""
     root = f"{out_root}/bad_issue_dates"
-    return spark.read.parquet(root).select("id").distinct().count() if exists(spark, root) else 0
+    return spark.read.schema("id string").parquet(root).distinct().count() if exists(spark, root) else 0
 
 
 def ingest_loans_incremental(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "loan_book")).select(*config.LOAN_COLUMN_NAMES).schema
     root = job_dir(spark, "cohort_stream", inputs.fingerprint(spark, base, ["loan_book"]))
     return ingest_stream(spark, base, "loan_book.parquet", root, schema)
-
-

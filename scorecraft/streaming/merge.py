@@ -61,9 +61,10 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_ro
     if not exists(spark, f"{part}/_SUCCESS"):
         events = batch.select(*EVENT_COLUMNS).distinct()
         if exists(spark, ledger_root):
-            events = events.join(spark.read.parquet(ledger_root).select("log_id"), "log_id", "left_anti")
+            events = events.join(spark.read.schema(batch.select("log_id").schema).parquet(ledger_root).select("log_id"),
+                                 "log_id", "left_anti")
         publish_parquet(events, part)
-    delta = latest_from_events(spark.read.parquet(part)).withColumn("bucket", state.bucket(*KEYS))
+    delta = latest_from_events(spark.read.schema(batch.select(*EVENT_COLUMNS).schema).parquet(part)).withColumn("bucket", state.bucket(*KEYS))
     touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
     old = state.read(spark, STATE_SCHEMA, touched)
     fields = ["log_id", "model_version", "pd", "scored_at"]
