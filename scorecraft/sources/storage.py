@@ -91,8 +91,8 @@ def publish_parquet(df: DataFrame, path: str, partition_by=(), fmt: str = "parqu
     spark = df.sparkSession
     if exists(spark, f"{path}/_SUCCESS"):
         return path
-    parent, _, name = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}-{name}"
+    parent = path.rstrip("/").rpartition("/")[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"  # a name with "=" would be read as a partition
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
