@@ -93,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], max_labelled: int = 20_000,
     else:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         sampled = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, max_labelled / n)) + 1
-        examples = scratch.save(rows.where(F.col("known").isNotNull() & sampled).select(label.alias("label"), *FEATURES).coalesce(2))
+        examples = scratch.save(rows.where(F.col("known").isNotNull() & sampled).select(label.alias("label"), *FEATURES).repartition(2))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, checkpointInterval=-1).setProbabilityCol("chance").fit(vectors.transform(examples))
         scored = model.transform(vectors.transform(rows)).withColumn("block_score", vector_to_array("chance")[1])
     return scored.select("page_id", "host", "path", "rule", F.coalesce("known", F.when(F.col("block_score") > 0.5, "block").otherwise("allow"))
