@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorecraft.llm import covertree, mixing, neighbours, packing, passages, quality, simhash, suffixtree, urls, webpages
 from scorecraft.llm.tables import read
 
-URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("allow", "example.org/en/1"),
+URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "example.org/en/1"),
              urls.Rule("allow", "com/fr/"), urls.Rule("block", "com/de/")]
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorecraft.llm import covertree, neighbours, urls, webpages
+from scorecraft.llm import covertree, neighbours, queries, urls, webpages
 from scorecraft.llm.components import merge_labels
 from scorecraft.llm.urls import Rule
 
@@ -76,6 +76,14 @@ def test_longest_rule_decides(spark):
     assert urls.judge_urls(frame.limit(0), RULES).count() == 0
 
 
+def test_verdicts_of_the_registered_rules(spark):
+    wanted = {"http://example.org/de/1": "allow", "http://www.example.org/es/1": "block", "http://example.org/en/17": "block",
+              "http://example.org/en/2": "allow", "http://shop.com/fr/": "allow", "http://shop.com/de/x": "block"}
+    frame = spark.createDataFrame(list(enumerate(wanted)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(frame, queries.URL_RULES, trees=2).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_trees_carry_rules_over_to_unnamed_hosts(spark):
     """Made-up addresses: long digit-laden ones are blocked by the rules, and so should be their like elsewhere."""
     make = lambda i, host: (i, f"http://{host}.{'bad' if i % 2 else 'good'}{'' if i < 600 else i}.net/" + ("9471-83725/?a=1&b=2&c=3" if i % 2 else "about/us"), None)
