@@ -151,16 +151,16 @@ def _chained(matches: DataFrame, min_words: int) -> DataFrame:
     """One row for each chain of a document: its origin and the anchors."""
     def of(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                origins: dict[tuple, list] = {}
-                for m in row["matches"]:
-                    origins.setdefault((m["doc_id"], m["digest"]), []).append((m["own"], m["at"]))
-                out = []
-                for (origin, digest), pairs in origins.items():
-                    own, ref = np.array(pairs).T
-                    for chain in chains(runs(own, ref)):
-                        if len(pairs) > 1 and chain[-1][1] - chain[0][0] > SEED_WORDS:
-                            out.append({"doc_id": row["doc_id"], "digest": row["digest"], "origin_id": origin, "origin": digest,
+            matches = batch.column(2).flatten()
+            origin, own, ref = (matches.field(k).to_numpy() for k in ("digest", "own", "at"))
+            ends = np.cumsum(batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
+            for row, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+                order, out = start + np.argsort(origin[start:end], kind="stable"), []
+                for same in np.split(order, np.flatnonzero(np.diff(origin[order])) + 1):
+                    for chain in chains(runs(own[same], ref[same])) if len(same) > 1 else ():
+                        if chain[-1][1] - chain[0][0] > SEED_WORDS:
+                            out.append({"doc_id": batch.column(0)[row].as_py(), "digest": batch.column(1)[row].as_py(),
+                                        "origin_id": matches.field("doc_id")[int(same[0])].as_py(), "origin": int(origin[same[0]]),
                                         "anchors": [{"a": s, "b": r} for s, _, r in chain], "a_end": chain[-1][1],
                                         "b_end": chain[-1][2] + chain[-1][1] - chain[-1][0]})
                 if out:
@@ -181,9 +181,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     scratch = scratch or Scratch(docs.sparkSession, "passages")
     seeds = scratch.save(_seeds(docs))
     place = F.struct("doc_id", "digest", "at")
-    first = (seeds.groupBy("seed").agg(F.min(place).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-             .where("low <> high").select("seed", "first"))
-    matches = seeds.join(first, "seed").where("digest <> first.digest").groupBy("doc_id", "digest").agg(
+    # Written out, so that Spark can split a seed that very many documents have when it joins.
+    first = scratch.save(seeds.groupBy("seed").agg(F.min(place).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+                         .where("low <> high").select("seed", "first"))
+    matches = split(seeds, "seed", first)[0].join(first, "seed").where("digest <> first.digest").groupBy("doc_id", "digest").agg(
         F.collect_list(F.struct("first.doc_id", "first.digest", "first.at", F.col("at").alias("own"))).alias("matches"))
     found = scratch.save(_chained(matches.where(F.size("matches") > 1), min_words).withColumn("chain", F.monotonically_increasing_id()))
     scratch.drop(seeds)
