@@ -3,158 +3,100 @@
 Spark's `percentile` aggregate is exact but keeps every distinct value of a
 group in one in-memory buffer, which does not survive a continuous variable at
 cluster scale. `exact_percentiles` reaches the same interpolated values
-without that buffer:
-
-1. Repeated values collapse to (value, weight) pairs, combined map-side.
-2. `percentile_approx` brackets each wanted rank within a small rank band
-   (groups of at most `small_group` values use their whole range).
-3. Small groups are sorted once (a spillable window) and every wanted rank is
-   picked from that order. In large groups, each value finds the brackets
-   holding it by binary search (log of the number of percentiles), values
-   below a bracket only feed a per-group histogram, and only bracket members
-   are sorted. A bracket that misses its rank stops the job instead of
-   returning a wrong value.
+without that buffer, by one method for groups of every size:
+
+1. `percentile_approx` gives edges a little below and above each percentile.
+   The edges cut a group into slices; each edge value is a slice of its own.
+2. Rows are counted per slice, combined map-side, so the slices that hold the
+   wanted ranks are known exactly, however good the sketch was.
+3. Only the values of those slices are shuffled and sorted.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.functions.search import with_count_below
+from scorecraft.sources.deployed import small_side
+from scorecraft.sources.storage import publish_parquet, shared_dir
 
 DEFAULT_RELATIVE_ERROR = 1e-4
-# Groups up to this size are refined over their whole range: the sort is small,
-# and a sketch bracket of a few ranks could be narrower than one rank step.
-SMALL_GROUP = 100_000
 
 
 def _keys(keys) -> list:
     return [keys] if isinstance(keys, str) else list(keys or [])
 
 
-MAX_GROUPS = 100_000
+def _fixed(per_group: DataFrame) -> DataFrame:
+    """A table of a few rows per group, worked out once: broadcast if small, else written to the shared folder."""
+    side = small_side(per_group)
+    if side is not per_group:
+        return side
+    spark = per_group.sparkSession
+    return spark.read.parquet(publish_parquet(per_group, f"{shared_dir(spark)}/scorecraft/percentiles/{uuid.uuid4().hex}"))
 
 
 def exact_percentiles(df: DataFrame, value, probs, keys=(),
-                      relative_error: float = DEFAULT_RELATIVE_ERROR,
-                      small_group: int = SMALL_GROUP) -> DataFrame:
+                      relative_error: float = DEFAULT_RELATIVE_ERROR) -> DataFrame:
     """Exact percentiles of `value` per group, interpolated at p * (n - 1).
 
     Returns one row per group and p: keys..., p, value, n (non-NULL count).
     NULL values are ignored; groups without values do not appear.
-
-    The per-group statistics (count, extremes, sketch brackets) are one small
-    row per group; they are collected behind a size check and the wanted ranks
-    are sent back as a small local relation, so the refining plan holds only
-    the data-sized work.
+    `relative_error` sets how narrow the sorted slices are, not the result.
     """
-    from scorecraft.sources.deployed import collect_bounded
     keys = _keys(keys)
     probs = sorted({float(p) for p in probs})
     gk = keys or ["_g"]
-    spark = df.sparkSession
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not keys:
         base = base.withColumn("_g", F.lit(0))
-    accuracy = int(math.ceil(1.0 / relative_error))
     margin = 2.0 * relative_error
-    # A sketch bracket needs a margin of many ranks: 2 * relative_error * n >= 20.
-    small_group = max(int(small_group), int(math.ceil(10.0 / relative_error)))
-    lo_probs = [max(0.0, p - margin) for p in probs]
-    hi_probs = [min(1.0, p + margin) for p in probs]
-    approx_probs = sorted(set(lo_probs + hi_probs))
-    index = {p: i for i, p in enumerate(approx_probs)}
-
-    stats = base.groupBy(*gk).agg(
-        F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", approx_probs, accuracy).alias("_q"))
-    key_fields = [f for f in stats.schema.fields if f.name in gk]
-    targets, small_keys, large_keys = [], [], []
-    for r in collect_bounded(stats, MAX_GROUPS, what="percentile groups"):
-        n = int(r["_n"])
-        small = n <= small_group
-        (small_keys if small else large_keys).append(tuple(r[k] for k in gk))
-        for p, lp, hp in zip(probs, lo_probs, hi_probs):
-            pos = p * (n - 1)
-            lo = r["_min"] if (small or lp <= 0.0) else r["_q"][index[lp]]
-            hi = r["_max"] if (small or hp >= 1.0) else r["_q"][index[hp]]
-            targets.append((*[r[k] for k in gk], p, n, int(math.floor(pos)), int(math.ceil(pos)),
-                            pos - math.floor(pos), float(lo), float(hi), small))
-    from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
-    schema = StructType([*key_fields, StructField("p", DoubleType()), StructField("_n", LongType()),
-                         StructField("_t_lo", LongType()), StructField("_t_hi", LongType()),
-                         StructField("_frac", DoubleType()), StructField("_lo", DoubleType()),
-                         StructField("_hi", DoubleType()), StructField("_small", BooleanType())])
-    bands = spark.createDataFrame(targets, schema)
-    weighted = base.groupBy(*gk, "_v").agg(F.count("*").alias("_w"))
-    cols = [*gk, "p", "_n", "_frac", "_t_lo", "_t_hi", "_b", "_start", "_end"]
-    parts = []
-
-    if small_keys:
-        # Small groups: sort each group once and pick every target rank from it.
-        whole = Window.partitionBy(*gk).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        small_targets = bands.where("_small")
-        ranked_small = (weighted.join(small_targets.select(*gk).distinct(), gk, "left_semi")
-                        .withColumn("_end", F.sum("_w").over(whole))
-                        .withColumn("_start", F.col("_end") - F.col("_w"))
-                        .withColumnRenamed("_v", "_b"))
-        parts.append(ranked_small.join(small_targets, gk).where(
-            ((F.col("_start") <= F.col("_t_lo")) & (F.col("_t_lo") < F.col("_end")))
-            | ((F.col("_start") <= F.col("_t_hi")) & (F.col("_t_hi") < F.col("_end")))).select(*cols))
-
-    if large_keys:
-        # Large groups: each value finds, by binary search over the sorted
-        # bracket bounds, the (usually zero or one) brackets holding it; values
-        # below a bracket only feed a per-group histogram. Only bracket members
-        # are sorted.
-        large = bands.where(~F.col("_small"))
-        brackets = large.groupBy(*gk).agg(
-            F.array_sort(F.collect_list(F.struct("p", "_lo", "_hi"))).alias("_br"))
-        brackets = brackets.select(*gk, F.transform("_br", lambda s: s["p"]).alias("_ps"),
-                                   F.transform("_br", lambda s: s["_lo"]).alias("_los"),
-                                   F.transform("_br", lambda s: s["_hi"]).alias("_his"))
-        slotted = weighted.join(brackets, gk)
-        slotted = with_count_below(slotted, "_los", "_v", "_c", len(probs), inclusive=True)
-        slotted = with_count_below(slotted, "_his", "_v", "_k", len(probs), inclusive=False)
-        hist = slotted.groupBy(*gk, "_c").agg(F.sum("_w").alias("_hw"))
-        lows_below = large.join(brackets.select(*gk, "_los"), gk).withColumn(
-            "_r", F.size(F.filter("_los", lambda lo: lo < F.col("_lo"))))
-        below = (lows_below.join(hist, gk).where(F.col("_c") <= F.col("_r"))
-                 .groupBy(*gk, "p").agg(F.sum("_hw").alias("_below")))
-        members = (slotted.where(F.col("_c") > F.col("_k"))
-                   .select(*gk, "_v", "_w", "_ps",
-                           F.explode(F.sequence(F.col("_k") + 1, F.col("_c"))).alias("_j"))
-                   .select(*gk, F.col("_v").alias("_b"), "_w", F.element_at("_ps", F.col("_j")).alias("p")))
-        order = Window.partitionBy(*gk, "p").orderBy("_b").rowsBetween(Window.unboundedPreceding,
-                                                                        Window.currentRow)
-        parts.append(members.join(large.select(*gk, "p", "_n", "_t_lo", "_t_hi", "_frac"), [*gk, "p"])
-                     .join(below, [*gk, "p"], "left")
-                     .withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_w").over(order))
-                     .withColumn("_start", F.col("_end") - F.col("_w")).select(*cols))
-
-    if not parts:
-        return spark.createDataFrame([], StructType([*[f for f in key_fields if f.name in keys],
-                                                     StructField("p", DoubleType()),
-                                                     StructField("value", DoubleType()),
-                                                     StructField("n", LongType())]))
-
-    def holds(t: str) -> Column:
-        return F.col("_b").isNotNull() & (F.col("_start") <= F.col(t)) & (F.col(t) < F.col("_end"))
-
-    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    picked = ranked.groupBy(*gk, "p").agg(
-        F.first("_n").alias("n"), F.first("_frac").alias("_frac"),
-        F.max(F.when(holds("_t_lo"), F.col("_b"))).alias("_v_lo"),
-        F.max(F.when(holds("_t_hi"), F.col("_b"))).alias("_v_hi"))
-    missed = F.col("_v_lo").isNull() | F.col("_v_hi").isNull()
-    result = F.when(missed, F.raise_error(F.lit("percentile bracket missed its rank"))).otherwise(
-        F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo")))
-    return picked.select(*keys, "p", result.cast("double").alias("value"),
-                         F.col("n").cast("long").alias("n"))
+    near = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    edges = _fixed(base.groupBy(*gk).agg(F.array_sort(F.array_distinct(
+        F.percentile_approx("_v", near, int(math.ceil(1.0 / relative_error))))).alias("_edges")))
+
+    # Slice 2i lies between two edges, slice 2i + 1 is the edge value i itself.
+    sliced = with_count_below(base.join(edges, gk), "_edges", "_v", "_i", len(near), inclusive=False)
+    on_edge = F.coalesce(F.get("_edges", F.col("_i")) == F.col("_v"), F.lit(False)).cast("int")
+    sliced = sliced.select(*gk, "_v", (2 * F.col("_i") + on_edge).alias("_slice"))
+    whole = Window.partitionBy(*gk)
+    upto = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = (sliced.groupBy(*gk, "_slice").agg(F.count("*").alias("_w"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+              .withColumn("_end", F.sum("_w").over(upto)).withColumn("_n", F.sum("_w").over(whole))
+              .withColumn("_start", F.col("_end") - F.col("_w")))
+
+    def inside(rank):
+        return (F.col("_start") <= rank) & (rank < F.col("_end"))
+
+    def position(p):
+        return p * (F.col("_n") - 1)
+
+    ranks = F.filter(F.array(*[F.lit(p) for p in probs]),
+                     lambda p: inside(F.floor(position(p))) | inside(F.ceil(position(p))))
+    wanted = _fixed(counts.withColumn("_ps", ranks).where(F.size("_ps") > 0)
+                    .select(*gk, "_slice", "_start", "_end", "_n", "_min", "_max", "_ps"))
+
+    # A slice of one value is its own answer; the others are sorted.
+    single = F.col("_min") == F.col("_max")
+    order = Window.partitionBy(*gk, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sorted_values = (sliced.join(wanted.where(~single).select(*gk, "_slice", F.col("_start").alias("_before"), "_n", "_ps"), [*gk, "_slice"])
+                     .groupBy(*gk, "_slice", "_v").agg(F.count("*").alias("_w"), *[F.first(c).alias(c) for c in ("_before", "_n", "_ps")])
+                     .withColumn("_end", F.col("_before") + F.sum("_w").over(order))
+                     .withColumn("_start", F.col("_end") - F.col("_w")))
+    columns = [*gk, "_v", "_start", "_end", "_n", "_ps"]
+    found = (wanted.where(single).withColumn("_v", F.col("_min")).select(*columns)
+             .unionByName(sorted_values.select(*columns)).withColumn("p", F.explode("_ps")))
+    at = position(F.col("p"))
+    low, high = (F.max(F.when(inside(rank), F.col("_v"))) for rank in (F.floor(at), F.ceil(at)))
+    picked = found.groupBy(*gk, "p").agg(low.alias("_low"), high.alias("_high"), F.max("_n").alias("_n"))
+    share = at - F.floor(at)
+    return picked.select(*keys, "p", (F.col("_low") + share * (F.col("_high") - F.col("_low"))).alias("value"),
+                         F.col("_n").cast("long").alias("n"))
 
 
 def percentile_arrays(df: DataFrame, value, probs, keys=(), name: str = "values",

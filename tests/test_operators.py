@@ -68,8 +68,18 @@ def test_exact_percentiles_match_numpy(spark):
     groups = rng.integers(0, 3, len(values))
     df = spark.createDataFrame(pd.DataFrame({"g": groups, "v": values}))
     probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
-    for r in exact_percentiles(df, "v", probs, ["g"], relative_error=0.01, small_group=10).collect():
-        assert r["value"] == pytest.approx(np.quantile(values[groups == r["g"]], r["p"]), abs=1e-12)
+    for error in (0.2, 0.01, 1e-4):
+        rows = exact_percentiles(df, "v", probs, ["g"], relative_error=error).collect()
+        assert len(rows) == 3 * len(probs)
+        for r in rows:
+            assert r["value"] == pytest.approx(np.quantile(values[groups == r["g"]], r["p"]), abs=1e-12)
+
+
+def test_exact_percentiles_of_very_many_groups(spark):
+    df = spark.range(18_000).select((F.col("id") % 6_000).alias("g"), (F.col("id") * 0.5).alias("v"))
+    got = exact_percentiles(df, "v", [0.25], ["g"])
+    assert got.count() == 6_000
+    assert got.where(F.abs(F.col("value") - (F.col("g") * 0.5 + 1_500)) > 1e-9).count() == 0
 
 
 def test_merge_monotone_grades():
