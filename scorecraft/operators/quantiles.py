@@ -20,7 +20,6 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecraft.functions.search import with_count_below
 from scorecraft.sources.deployed import small_side
 from scorecraft.sources.storage import publish_parquet, shared_dir
 
@@ -61,7 +60,7 @@ def exact_percentiles(df: DataFrame, value, probs, keys=(),
         F.percentile_approx("_v", near, int(math.ceil(1.0 / relative_error))))).alias("_edges")))
 
     # Slice 2i lies between two edges, slice 2i + 1 is the edge value i itself.
-    sliced = with_count_below(base.join(edges, gk), "_edges", "_v", "_i", len(near), inclusive=False)
+    sliced = base.join(edges, gk).withColumn("_i", F.size(F.filter("_edges", lambda e: e < F.col("_v"))))
     on_edge = F.coalesce(F.get("_edges", F.col("_i")) == F.col("_v"), F.lit(False)).cast("int")
     sliced = sliced.select(*gk, "_v", (2 * F.col("_i") + on_edge).alias("_slice"))
     whole = Window.partitionBy(*gk)
