@@ -1,9 +1,11 @@
 """Passages that repeat across documents, exact or fuzzy, found by collinear chaining.
 
-Every document gives a thin, evenly spread set of word k-mers as seeds. A seed's first document in id
-order is its origin, and every other document matches that origin only, so a passage shared by a
-million documents gives a million matches, not their square. The matches of a document with one origin
-are chained in the order of both texts with gap costs, and the words around each chain are aligned.
+Every document gives two evenly spread sets of word runs as seeds: short ones, which survive between
+changed words, and long ones, which span nearly a whole passage. A seed's first document in id order is
+its origin, and every other document matches that origin only, so a passage shared by a million
+documents gives a million matches, not their square. The first document with a long seed holds the
+passage itself, also where others before it hold parts. The matches of a document with one origin are
+chained in the order of both texts with gap costs, and the words around each chain are aligned.
 """
 
 from __future__ import annotations
@@ -20,8 +22,11 @@ from scorecraft.llm.texts import LOWER, normal, shingle_hashes
 
 SEED_WORDS = 5
 WINDOW = 20
-MARGIN = 5 * (WINDOW + SEED_WORDS)
+LONG_WINDOW = 6
+REACH = 20
+MARGIN = 125
 MAX_SHIFT = 8
+LEAST_SPAN = 8
 
 
 def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -39,13 +44,17 @@ def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return at[np.append(True, hashes[at][1:] != hashes[at][:-1])]
 
 
-def runs(own: np.ndarray, ref: np.ndarray) -> list[tuple[int, int, int]]:
-    """Matches merged along equal shifts: (start, end, start in the origin), sorted by start."""
+def runs(own: np.ndarray, ref: np.ndarray, size: np.ndarray) -> list[tuple[int, int, int]]:
+    """Matches of `size` words merged along equal shifts: (start, end, start in the origin), sorted by start.
+
+    A place of the origin that matches again and again, as in periodic text, counts once in 64 words.
+    """
+    once = np.unique(np.stack((ref, own // 64, size)), axis=1, return_index=True)[1]
+    own, ref, size = own[once], ref[once], size[once]
     order = np.lexsort((own, own - ref))
-    own, ref = own[order], ref[order]
-    fresh = np.flatnonzero(np.append(True, (np.diff(own - ref) != 0) | (np.diff(own) > WINDOW)))
-    last = np.append(fresh[1:], len(own)) - 1
-    return sorted(zip(own[fresh].tolist(), (own[last] + SEED_WORDS).tolist(), ref[fresh].tolist()))
+    own, ref, size = own[order], ref[order], size[order]
+    fresh = np.flatnonzero(np.append(True, (np.diff(own - ref) != 0) | (np.diff(own) > REACH)))
+    return sorted(zip(own[fresh].tolist(), np.maximum.reduceat(own + size, fresh).tolist(), ref[fresh].tolist()))
 
 
 def chains(parts: list[tuple[int, int, int]], gap_cost: float = 0.1) -> list[list[tuple[int, int, int]]]:
@@ -131,15 +140,21 @@ def _digest(docs: DataFrame):
     return F.xxhash64("doc_id", "text")
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
+def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    """Seeds of every document; odd ones are long."""
+    long_words = _long_words(min_words)
+
     def of(batches):
         for batch in batches:
             ids, digests, texts = (batch.column(i) for i in range(3))
             hashes, at = [], []
             for text in texts:
-                own = shingle_hashes(normal(text.as_py()), SEED_WORDS)
-                at.append(minimizers(own))
-                hashes.append(own[at[-1]])
+                words = normal(text.as_py())
+                short = shingle_hashes(words, SEED_WORDS)
+                long = shingle_hashes(words, long_words) if len(short) > long_words - SEED_WORDS else short[:0]
+                places = minimizers(short, WINDOW), minimizers(long, LONG_WINDOW)
+                at.append(np.concatenate(places))
+                hashes.append(np.concatenate((short[places[0]] & ~np.uint64(1), long[places[1]] | np.uint64(1))))
             row = pa.array(np.repeat(np.arange(len(at)), [len(x) for x in at]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), ids.take(row), digests.take(row),
                                               pa.array(np.concatenate(at).astype(np.int32))], ["seed", "doc_id", "digest", "at"])
@@ -147,18 +162,23 @@ def _seeds(docs: DataFrame) -> DataFrame:
         of, "seed long, doc_id long, digest long, at int")
 
 
+def _long_words(min_words: int) -> int:
+    """Words of a long seed: every run of `min_words` words holds one."""
+    return max(SEED_WORDS, min_words - LONG_WINDOW + 1)
+
+
 def _chained(matches: DataFrame, min_words: int) -> DataFrame:
     """One row for each chain of a document: its origin and the anchors."""
     def of(batches):
         for batch in batches:
             matches = batch.column(2).flatten()
-            origin, own, ref = (matches.field(k).to_numpy() for k in ("digest", "own", "at"))
+            origin, own, ref, size = (matches.field(k).to_numpy() for k in ("digest", "own", "at", "size"))
             ends = np.cumsum(batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
             for row, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
                 order, out = start + np.argsort(origin[start:end], kind="stable"), []
                 for same in np.split(order, np.flatnonzero(np.diff(origin[order])) + 1):
-                    for chain in chains(runs(own[same], ref[same])) if len(same) > 1 else ():
-                        if chain[-1][1] - chain[0][0] > SEED_WORDS:
+                    for chain in chains(runs(own[same], ref[same], size[same])) if len(same) > 1 or size[same[0]] > SEED_WORDS else ():
+                        if chain[-1][1] - chain[0][0] >= LEAST_SPAN:
                             out.append({"doc_id": batch.column(0)[row].as_py(), "digest": batch.column(1)[row].as_py(),
                                         "origin_id": matches.field("doc_id")[int(same[0])].as_py(), "origin": int(origin[same[0]]),
                                         "anchors": [{"a": s, "b": r} for s, _, r in chain], "a_end": chain[-1][1],
@@ -179,14 +199,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     rows (same id and text) do not count. Null and empty texts have no passages.
     """
     scratch = scratch or Scratch(docs.sparkSession, "passages")
-    seeds = scratch.save(_seeds(docs))
-    place = F.struct("doc_id", "digest", "at")
+    seeds = scratch.save(_seeds(docs, min_words))
+    # Most seeds occur once; counting is cheap and leaves few rows to look for the first document in.
+    repeated = scratch.save(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    likely = split(seeds, "seed", repeated)[0]
     # Written out, so that Spark can split a seed that very many documents have when it joins.
-    first = scratch.save(seeds.groupBy("seed").agg(F.min(place).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    first = scratch.save(likely.groupBy("seed").agg(F.min(F.struct("doc_id", "digest", "at")).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
                          .where("low <> high").select("seed", "first"))
+    size = F.when(F.col("seed") % 2 == 0, SEED_WORDS).otherwise(_long_words(min_words))
     matches = split(seeds, "seed", first)[0].join(first, "seed").where("digest <> first.digest").groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("first.doc_id", "first.digest", "first.at", F.col("at").alias("own"))).alias("matches"))
-    found = scratch.save(_chained(matches.where(F.size("matches") > 1), min_words).withColumn("chain", F.monotonically_increasing_id()))
+        F.collect_list(F.struct("first.doc_id", "first.digest", "first.at", F.col("at").alias("own"), size.alias("size"))).alias("matches"))
+    found = scratch.save(_chained(matches, min_words).withColumn("chain", F.monotonically_increasing_id()))
     scratch.drop(seeds)
 
     # The words around both ends of each chain, cut out before they travel to the alignment.

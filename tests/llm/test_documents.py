@@ -89,6 +89,13 @@ def test_repeated_passages_are_found_once_and_removed(spark, docs):
     assert passages.remove_repeats(empty(spark)).count() == 0
 
 
+def test_passage_is_found_where_earlier_documents_hold_parts_of_it(spark):
+    text = words(20, 90).split()
+    rows = [(1, " ".join(text[:45]), "a", 1), (2, " ".join(text[45:]), "a", 2), (3, " ".join(text), "a", 3), (4, " ".join(text), "a", 4)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["origin_id"], r["start"], r["end"]) for r in found} == {(4, 3, 0, 90)}
+
+
 def test_chain_takes_ordered_matches_and_leaves_crossing_ones():
     parts = [(0, 20, 100), (25, 45, 124), (30, 34, 10), (50, 70, 152)]
     assert passages.chains(parts)[0] == [parts[0], parts[1], parts[3]]
