@@ -21,7 +21,7 @@ from scorecraft.llm.tables import Scratch, spare, split
 from scorecraft.llm.texts import LOWER, normal, shingle_hashes
 
 SEED_WORDS = 5
-WINDOW = 20
+WINDOW = 4
 LONG_WINDOW = 6
 REACH = 20
 MARGIN = 125
@@ -30,9 +30,10 @@ LEAST_SPAN = 8
 
 
 def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Positions of hashes that are the smallest of some `window` neighbours; the first of equal ones in a row.
+    """Positions of hashes that are the smallest of some `window` neighbours.
 
-    Two texts that share a run of window + k - 1 words share one of these.
+    Two texts that share a run of window + k - 1 words share one of these. Of equal ones in a row, as a
+    repeated word gives them, the first in every 64 positions is kept.
     """
     width = min(window, len(hashes))
     if not width:
@@ -41,7 +42,7 @@ def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     padded = np.concatenate((np.zeros(width - 1, np.uint64), low, np.zeros(width - 1, np.uint64)))
     most = np.lib.stride_tricks.sliding_window_view(padded, width).max(axis=1)
     at = np.flatnonzero(hashes == most)
-    return at[np.append(True, hashes[at][1:] != hashes[at][:-1])]
+    return at[np.append(True, (np.diff(hashes[at]) != 0) | (np.diff(at // 64) != 0))]
 
 
 def runs(own: np.ndarray, ref: np.ndarray, size: np.ndarray) -> list[tuple[int, int, int]]:
@@ -99,22 +100,27 @@ def chains(parts: list[tuple[int, int, int]], gap_cost: float = 0.1) -> list[lis
 def extend(a: np.ndarray, b: np.ndarray, i: int, j: int) -> tuple[int, int, int]:
     """Align words of `a` from i with `b` from j as far as they agree: the ends, and how many agree.
 
-    After a difference the texts must agree again on three words within eight words.
+    After a difference the texts go on at the next equal word in step, or out of step where three words
+    agree, at most eight words on. The end is where equal words exceed the others by most.
     """
-    equal, end = 0, (i, j)
-    while i < len(a) and j < len(b):
+    equal, score, best, end = 0, 0, 0, (i, j, 0)
+    while i < len(a) and j < len(b) and score >= best - 2 * MAX_SHIFT:
         n = min(len(a) - i, len(b) - j)
         differ = np.flatnonzero(a[i:i + n] != b[j:j + n])
         run = int(differ[0]) if len(differ) else n
-        equal, i, j = equal + run, i + run, j + run
-        end = (i, j) if run else end
+        equal, score, i, j = equal + run, score + run, i + run, j + run
+        if run and score >= best:
+            best, end = score, (i, j, equal)
+        same = np.flatnonzero(a[i:i + MAX_SHIFT + 1][:n - run] == b[j:j + MAX_SHIFT + 1][:n - run])
         step = next(((x, y) for total in range(1, 2 * MAX_SHIFT + 1) for x in range(max(0, total - MAX_SHIFT), min(total, MAX_SHIFT) + 1)
                      for y in (total - x,) if i + x + 3 <= len(a) and j + y + 3 <= len(b)
                      and np.array_equal(a[i + x:i + x + 3], b[j + y:j + y + 3])), None)
+        if len(same) and (step is None or same[0] <= min(step)):
+            step = (int(same[0]),) * 2
         if step is None:
             break
-        i, j = i + step[0], j + step[1]
-    return *end, equal
+        i, j, score = i + step[0], j + step[1], score - max(step)
+    return end
 
 
 def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]], min_words: int, similarity: float) -> list[tuple]:

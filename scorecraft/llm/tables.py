@@ -69,14 +69,16 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def split(df: DataFrame, key: str, keys: DataFrame, slots: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
+def split(df: DataFrame, key: str, keys: DataFrame, slots: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
     """Rows of `df` whose `key` may be among `keys` (same column name), and the rows whose key is not.
 
-    Keys are hashed to `slots` numbers, which bounds what is broadcast. Wide rows of the second part
-    need no shuffle to be told from the others; only the first part has to be joined exactly.
+    Keys are hashed to `slots` bits, 64 to a row, which bounds what is broadcast. Wide rows of the second
+    part need no shuffle to be told from the others; only the first part has to be joined exactly.
     """
-    slot, = spare(df, "slot")
-    number = F.pmod(F.xxhash64(key), F.lit(slots)).alias(slot)
-    taken = F.broadcast(keys.select(number).distinct())
-    numbered_rows = df.select("*", number)
-    return tuple(numbered_rows.join(taken, slot, how).drop(slot) for how in ("left_semi", "left_anti"))
+    row, bit, taken_row, taken_bits = spare(df, "row", "bit", "taken_row", "taken_bits")
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    number = F.floor(slot / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    taken = F.broadcast(keys.select(number[0].alias(taken_row), number[1].alias(bit)).groupBy(taken_row).agg(F.bit_or(bit).alias(taken_bits)))
+    among = (F.col(row) == F.col(taken_row)) & (F.col(bit).bitwiseAND(F.col(taken_bits)) != 0)
+    numbered_rows = df.select("*", number[0].alias(row), number[1].alias(bit))
+    return tuple(numbered_rows.join(taken, among, how).drop(row, bit) for how in ("left_semi", "left_anti"))

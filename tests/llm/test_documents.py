@@ -96,6 +96,23 @@ def test_passage_is_found_where_earlier_documents_hold_parts_of_it(spark):
     assert {(r["doc_id"], r["origin_id"], r["start"], r["end"]) for r in found} == {(4, 3, 0, 90)}
 
 
+def test_changed_and_periodic_passages_are_found(spark):
+    """Made-up passages of 60 words with 6 to 12 of them replaced, and one sentence and one word said over and over."""
+    rng, rows = np.random.default_rng(5), []
+    for i in range(90):
+        text = words(1000 + i, 60).split()
+        rows.append((i, " ".join([words(2000 + i, 70), *text, words(3000 + i, 70)]), "a", i))
+        for at in 1 + rng.choice(58, 6 + i % 7, replace=False):
+            text[at] = f"new{at}"
+        rows.append((1000 + i, " ".join([words(4000 + i, 80), *text, words(5000 + i, 80)]), "a", i))
+    for i, part in enumerate((words(30, 15) + " ", "again ")):
+        rows += [(j + i, f"{words(j + i, 30)} {part * (60 // len(part.split()))}{words(j + i + 50, 30)}", "a", 0) for j in (5000, 6000)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    pairs = {(r["doc_id"], r["origin_id"]) for r in found}
+    assert {(6000, 5000), (6001, 5001)} <= pairs and all(r["similarity"] >= 0.8 and r["end"] - r["start"] >= 50 for r in found)
+    assert sum((1000 + i, i) in pairs for i in range(90)) >= 85
+
+
 def test_chain_takes_ordered_matches_and_leaves_crossing_ones():
     parts = [(0, 20, 100), (25, 45, 124), (30, 34, 10), (50, 70, 152)]
     assert passages.chains(parts)[0] == [parts[0], parts[1], parts[3]]
