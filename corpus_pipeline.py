@@ -30,8 +30,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mixing.mix(docs, max_repetition=2.0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Every document at least once, those of small sources up to twice, in the order of the mix.
+
+    Packing follows the order of rows, so the readings of a document stay apart.
+    """
+    mixed = mixing.mix(docs, max_repetition=2.0)
+    order = [F.col(f"`{c}`") for c in mixed.columns[-2:]]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scorecraft.llm import mixing, packing, passages, quality, simhash, suffixtree
 from scorecraft.llm.texts import normal, shingle_hashes
 
@@ -125,6 +126,13 @@ def test_every_source_is_read_in_full_and_none_too_often(spark, docs):
     assert mixing.mix(empty(spark)).count() == 0
 
 
+def test_second_readings_come_after_all_first_ones(spark):
+    rows = [(i, words(i % 7, 10), "big" if i % 10 else "small", i) for i in range(400)]
+    order = [r["row"] for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()]
+    again = [i for i, row in enumerate(order) if row in order[:i]]
+    assert again and again == list(range(400, len(order)))
+
+
 def test_mix_spends_its_budget_and_meets_its_entropy(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small", i) for i in range(2000)]
     frame = spark.createDataFrame(rows, SCHEMA)
