@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample and every vector is filed under its leaf. A query walks the tree
 through a priority queue, nearest centre first, which orders all leaves for it. How many leaves are
 visited is calibrated: a set of queries is answered exactly over all vectors, and visits widen until
-the wanted share of their true neighbours is reached.
+the wanted share of their true neighbours is reached. A query whose leaves hold too few candidates
+visits more.
 """
 
 from __future__ import annotations
@@ -43,17 +44,18 @@ class Tree:
                 todo += [(c, at[best == i]) for i, c in enumerate(self.children[node])]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first `most` leaves in best-bin-first order."""
+    def visits(self, query: np.ndarray, count: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first `count` leaves in best-bin-first order, and more until they hold `least` rows by `sizes`."""
         near = self.centres @ query
-        queue, out = [(0.0, 0)], []
-        while queue and len(out) < most:
+        queue, out, held = [(0.0, 0)], [], 0
+        while queue and (len(out) < count or held < least):
             node = heapq.heappop(queue)[1]
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-near[child], child))
             else:
                 out.append(self.leaf[node])
+                held += 0 if sizes is None else int(sizes[self.leaf[node]])
         return out
 
 
@@ -149,16 +151,22 @@ def search(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.95, leaf_
         needed = sorted(place[i][leaf] + 1 for i, leaf in zip(truth["query_id"].to_pylist(), truth["leaf"].to_pylist()))
         visited = needed[min(len(needed) - 1, math.ceil(recall * len(needed)))] if needed else leaves
 
+    counts = scratch.save(filed.groupBy("leaf").count())
+    sizes, held_rows = np.zeros(leaves, np.int64), counts.toArrow()
+    sizes[held_rows["leaf"].to_numpy()] = held_rows["count"].to_numpy()
+    # A query is no candidate of its own, nor are other rows with its id.
+    copies = scratch.save(clean.groupBy("vec_id").count().where("count > 1"))
+
     def route(batches):
         for b in batches:
-            ways = [tree.visits(x, visited) for x in unit(matrix(b.column(1)))]
+            ways = [tree.visits(x, visited, sizes, k + own) for x, own in zip(unit(matrix(b.column(1))), b.column(2).to_pylist())]
             at = pa.array(np.repeat(np.arange(len(ways)), [len(w) for w in ways]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ways).astype(np.int32)), b.column(0).take(at), b.column(1).take(at)],
                                              ["leaf", "vec_id", "embedding"])
-    queries = clean.where("asked").select("vec_id", "embedding").mapInArrow(route, ROWS)
+    queries = clean.where("asked").join(copies, "vec_id", "left").select("vec_id", "embedding", F.coalesce("count", F.lit(1))).mapInArrow(route, ROWS)
 
     # Leaves and their queries are dealt into blocks; every block of queries meets every block of its leaf.
-    per_leaf = F.broadcast(scratch.save(filed.groupBy("leaf").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))))
+    per_leaf = F.broadcast(counts.select("leaf", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
     query_blocks = math.ceil(asked / block)
     one = lambda of: F.pmod(F.xxhash64("vec_id"), of).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), of - 1))

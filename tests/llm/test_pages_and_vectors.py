@@ -62,6 +62,15 @@ def test_search_finds_neighbours_in_order(spark, vectors):
     assert neighbours.search(vectors.where("row between 0 and 2"), F.col("vec_id") == 0, k=5).count() == 2
 
 
+def test_search_fills_up_from_further_leaves(spark):
+    """Made-up tight groups of 30 vectors, and one of 2 that has too few neighbours of its own."""
+    rng = np.random.default_rng(4)
+    rows = np.repeat(np.eye(21), [30] * 20 + [2], axis=0) + rng.normal(scale=0.001, size=(602, 21))
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = neighbours.search(frame, F.lit(True), k=5, leaf_rows=10).groupBy("query_id").count().collect()
+    assert len(got) == 602 and {r["count"] for r in got} == {5}
+
+
 RULES = [Rule("allow", "org/"), Rule("block", "bad.org/x/"), Rule("allow", "bad.org/x/y")]
 
 
