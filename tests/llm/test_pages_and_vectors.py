@@ -67,7 +67,7 @@ def test_search_fills_up_from_further_leaves(spark):
     rng = np.random.default_rng(4)
     rows = np.repeat(np.eye(21), [30] * 20 + [2], axis=0) + rng.normal(scale=0.001, size=(602, 21))
     frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
-    got = neighbours.search(frame, F.lit(True), k=5, leaf_rows=10).groupBy("query_id").count().collect()
+    got = neighbours.search(frame, F.lit(True), k=5, recall=0.5, leaf_rows=20).groupBy("query_id").count().collect()
     assert len(got) == 602 and {r["count"] for r in got} == {5}
 
 
