@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.llm import covertree, mixing, neighbours, packing, passages, quality, simhash, suffixtree, urls, webpages
-from scorecraft.llm.tables import read
+from scorecraft.llm import (covertree, mixing, neighbours, packing, passages, quality, simhash, suffixtree, urls, vectorcodes, webpages,
+                            whitening, wordpieces)
+from scorecraft.llm.tables import Scratch, read
 
 URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "example.org/en/1"),
              urls.Rule("allow", "com/fr/"), urls.Rule("block", "com/de/")]
@@ -67,3 +68,27 @@ def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     return webpages.extract_main_text(read(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token count and checksums of every document's token ids, and of the text they decode to."""
+    docs = read(spark, base, "documents")
+    encoded = docs.select("doc_id", wordpieces.encode("text", wordpieces.fit_lexicon(docs)).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(wordpieces.decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the 32 strongest principal components, scaled to unit variance."""
+    whitened = whitening.whiten(read(spark, base, "embeddings"), scale=64, offset=1_000_000, components=32)
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def compressed_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-part code and squared error of every embedding, and the error of all that share its label."""
+    vectors = read(spark, base, "embeddings")
+    books, scratch = vectorcodes.fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096), Scratch(spark, "codes")
+    coded = scratch.save(vectorcodes.encode(vectors, books).select("vec_id", "label", "coded.*"))
+    totals = scratch.save(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))

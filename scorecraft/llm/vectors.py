@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +14,21 @@ def usable(column: str = "embedding"):
     return F.coalesce(F.forall(column, ok) & F.exists(column, lambda x: x != 0), F.lit(False))
 
 
+def complete(df: DataFrame, column: str = "embedding") -> DataFrame:
+    """Rows whose vector is not null, holds only finite components and has the table's commonest length.
+
+    Of equally common lengths the greater counts.
+    """
+    finite = df.where(F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (F.size(column) > 0))
+    length = finite.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return finite.where(F.size(column) == (length["length"] if length else 0))
+
+
+def integers(rows: np.ndarray, scale: int, limit: int) -> np.ndarray:
+    """Components times `scale`, rounded down; those beyond `limit` become the limit."""
+    return np.clip(np.floor(rows * scale), -limit, limit).astype(np.int64)
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """Rows of a list column of equal lengths, in double precision."""
     if isinstance(column, pa.ChunkedArray):
