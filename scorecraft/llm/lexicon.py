@@ -42,8 +42,8 @@ class Lexicon:
         self.ids, self.root = data[cuts[-1]:], states - 1
 
     @staticmethod
-    def build(entries: dict[bytes, list[int]]) -> np.ndarray:
-        """The array for non-empty words and their ids."""
+    def build(entries: dict[bytes, bytes]) -> np.ndarray:
+        """The array for non-empty words and their ids, given as little-endian 32-bit integers."""
         words = sorted(entries)
         states = shared_states(words)
         count, arcs = [], []
@@ -54,8 +54,8 @@ class Lexicon:
                 before += count[target]
             count.append(before)
         columns = np.array(arcs, np.int32).reshape(-1, 3).T
-        starts = np.cumsum([0] + [len(entries[w]) for w in words])
-        ids = [i for w in words for i in entries[w]]
+        starts = np.cumsum([0] + [len(entries[w]) // 4 for w in words])
+        ids = np.frombuffer(b"".join(entries[w] for w in words), "<i4")
         return np.concatenate([[len(arcs), len(states), len(words)], *columns, [ends for ends, _ in states], starts, ids]).astype(np.int32)
 
     def find(self, words: list[bytes]) -> np.ndarray:
@@ -77,5 +77,5 @@ class Lexicon:
             going = going[length[going] > depth]
         return np.where((state >= 0) & (self.ends[state] == 1), number, -1)
 
-    def tokens(self, number: int) -> np.ndarray:
-        return self.ids[self.starts[number]:self.starts[number + 1]]
+    def tokens(self, number: int) -> bytes:
+        return self.ids[self.starts[number]:self.starts[number + 1]].tobytes()

@@ -13,10 +13,10 @@ import os
 import re
 import unicodedata
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 from io import BytesIO
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.lexicon import Lexicon
-from scorecraft.llm.tables import prepare_workers
+from scorecraft.llm.tables import Scratch, prepare_workers
 from scorecraft.sources.storage import _hadoop_fs, shared_dir
 
 NEVER = 1 << 62
@@ -57,9 +57,11 @@ class WordPieces:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letter = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
         self.byte = {c: b for b, c in letter.items()}
-        self.inner = [vocab[letter[b]] for b in range(256)]
-        self.last = [vocab[letter[b] + end] for b in range(256)]
+        self.inner = np.array([vocab[letter[b]] for b in range(256)])
+        self.last = np.array([vocab[letter[b] + end] for b in range(256)])
         self.merges = {vocab[a] << 32 | vocab[b]: rank << 32 | vocab[a + b] for rank, (a, b) in enumerate(model["merges"])}
+        self.pairs = np.array(sorted(self.merges))
+        self.pair_rank, self.pair_token = np.divmod([self.merges[p] for p in self.pairs.tolist()], 1 << 32)
 
     def split(self, text: str) -> list[str | int]:
         """Words of a text in normal form; special tokens, which a text may spell out, as their ids."""
@@ -74,26 +76,62 @@ class WordPieces:
                 out += self.words(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return out
 
-    def merge(self, word: bytes) -> list[int]:
-        """Token ids of one word: the earliest-learnt pair is merged first, the leftmost of equal ones."""
-        ids = [self.inner[b] for b in word]
-        ids[-1] = self.last[word[-1]]
-        if len(ids) > LONG_WORD:
-            return self._merge_long(ids)
-        known = self.merges.get
-        pairs = [known(a << 32 | b, NEVER) for a, b in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) < NEVER:
-            i, new = pairs.index(best), best & 0xFFFFFFFF
-            ids[i:i + 2] = [new]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = known(ids[i - 1] << 32 | new, NEVER)
-            if i < len(pairs):
-                pairs[i] = known(new << 32 | ids[i + 1], NEVER)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a heap of pairs, for time in proportion to n log n."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian token ids of each non-empty word.
+
+        The earliest-learnt pair of a word is merged first, the leftmost of equal ones. Words of one
+        length are merged side by side; long ones on their own.
+        """
+        out, by_length = [b""] * len(words), defaultdict(list)
+        for i, word in enumerate(words):
+            by_length[len(word)].append(i)
+        for length, places in by_length.items():
+            if length > LONG_WORD:
+                for i in places:
+                    out[i] = np.array(self._merge_long(words[i]), "<u4").tobytes()
+                continue
+            raw = np.frombuffer(b"".join(map(words.__getitem__, places)), np.uint8).reshape(-1, length)
+            ids = self.inner[raw]
+            ids[:, -1] = self.last[raw[:, -1]]
+            ids, sizes = self._merge_rows(ids)
+            flat, ends = ids[np.arange(length) < sizes[:, None]].astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+            for i, start, end in zip(places, [0, *ends], ends):
+                out[i] = flat[start:end]
+        return out
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair among the merges, NEVER for the others, and the token it becomes."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.pair_rank[at], NEVER), self.pair_token[at]
+
+    def _merge_rows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge every row of ids as far as possible; the ids, moved to the left, and how many each row has."""
+        done, sizes = ids.copy(), np.full(len(ids), ids.shape[1])
+        going = np.arange(len(ids))
+        ranks = self._ranks(ids[:, :-1], ids[:, 1:])[0]
+        while ids.shape[1] > 1:
+            best = ranks.argmin(axis=1)
+            more = ranks[np.arange(len(ids)), best] < NEVER
+            done[going[~more], :ids.shape[1]], sizes[going[~more]] = ids[~more], ids.shape[1]
+            going, best, ids, ranks = going[more], best[more], ids[more], ranks[more]
+            row = np.arange(len(ids))
+            token = self._ranks(ids[row, best], ids[row, best + 1])[1]
+            kept = np.arange(ids.shape[1] - 1) + (np.arange(ids.shape[1] - 1) > best[:, None])
+            ids = np.take_along_axis(ids, kept, axis=1)
+            ids[row, best] = token
+            ranks = np.take_along_axis(ranks, kept[:, :-1] + (kept[:, :-1] == best[:, None]) * (best[:, None] < ids.shape[1] - 1), axis=1)
+            for place in (best - 1, best):
+                inside = (place >= 0) & (place < ids.shape[1] - 1)
+                r, c = row[inside], place[inside]
+                ranks[r, c] = self._ranks(ids[r, c], ids[r, c + 1])[0]
+        done[going, :1], sizes[going] = ids, 1
+        return done, sizes
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The ids of one word by a heap of pairs, for time in proportion to n log n."""
+        ids = self.inner[np.frombuffer(word, np.uint8)].tolist()
+        ids[-1] = int(self.last[word[-1]])
         known, n = self.merges.get, len(ids)
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
         heap = [(best, i) for i in range(n - 1) if (best := known(ids[i] << 32 | ids[i + 1])) is not None]
@@ -116,9 +154,11 @@ class WordPieces:
         split = [self.split(t) for t in texts]
         distinct = [w for w in dict.fromkeys(chain.from_iterable(split)) if isinstance(w, str)]
         spelt = [w.encode() for w in distinct]
-        ids = {i: np.uint32(i).astype("<u4").tobytes() for i in self.special.values()}
-        for word, raw, number in zip(distinct, spelt, lexicon.find(spelt).tolist()):
-            ids[word] = np.array(self.merge(raw) if number < 0 else lexicon.tokens(number), "<u4").tobytes()
+        found = [lexicon.tokens(n) if n >= 0 else b"" for n in lexicon.find(spelt).tolist()]
+        unseen = [i for i, ids in enumerate(found) if not ids]
+        for i, ids in zip(unseen, self.merge([spelt[i] for i in unseen])):
+            found[i] = ids
+        ids = dict(zip(distinct, found)) | {i: i.to_bytes(4, "little") for i in self.special.values()}
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
@@ -140,15 +180,15 @@ def default_file() -> str:
 
 
 def fit_lexicon(docs: DataFrame, tokenizer_file: str | None = None, size: int = 1 << 17, longest: int = 40) -> str:
-    """Compile the `size` most frequent words of all texts and ship them to every executor; the name to encode with.
+    """Compile the most frequent words of all texts, at most `size`, and ship them to every executor; the name to encode with.
 
-    Words of more than `longest` bytes are left to merging. The choice of words changes the speed of
-    encoding, never its result. The file lies in the shared checkpoint folder, from where Spark copies
-    it to executors, new ones included.
+    Words are taken by steps of frequency, so that only those taken reach the driver. Words of more
+    than `longest` bytes are left to merging. The choice of words changes the speed of encoding, never
+    its result. The file lies in the shared checkpoint folder, from where Spark copies it to executors,
+    new ones included.
     """
     spark = docs.sparkSession
-    prepare_workers(spark)
-    path = tokenizer_file or default_file()
+    path, words = tokenizer_file or default_file(), Scratch(spark, "words")
 
     def count(batches):
         split, seen = pieces(path).split, Counter()
@@ -164,10 +204,14 @@ def fit_lexicon(docs: DataFrame, tokenizer_file: str | None = None, size: int =
                     yield rows()
         yield rows()
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg({"n": "sum"})
-    frequent = words.where(F.octet_length("word") <= longest).orderBy(F.desc("sum(n)"), "word").limit(size)
-    merge, buffer = pieces(path).merge, BytesIO()
-    np.save(buffer, Lexicon.build({w: merge(w) for w in (r["word"].encode() for r in frequent.collect())}))
+    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = words.save(counts.where((F.octet_length("word") <= longest) & (F.col("n") > 1)))
+    step = F.floor(F.log2("n") * 16)
+    steps = sorted(words.groupBy(step).count().collect(), reverse=True)
+    taken = [s for (s, _), total in zip(steps, accumulate(n for _, n in steps)) if total <= size]
+    frequent = [r["word"].encode() for r in words.where(step >= taken[-1]).collect()] if taken else []
+    buffer = BytesIO()
+    np.save(buffer, Lexicon.build(dict(zip(frequent, pieces(path).merge(frequent)))))
     name = f"lexicon-{uuid.uuid4().hex[:12]}.npy"
     fs, target = _hadoop_fs(spark, f"{shared_dir(spark)}/scorecraft/lexicon/{name}")
     out = fs.create(target, False)
