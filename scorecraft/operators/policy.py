@@ -291,3 +291,21 @@ def rule_audit(population: DataFrame, rules, cutoff: float = config.DEFAULT_CUTO
                        verdict.alias("verdict"))
 
 
+def policy_waterfall(population: DataFrame, rules, cutoff: float = config.DEFAULT_CUTOFF) -> DataFrame:
+    """What each step of the whole policy declines: the rules by id, then the score cutoff, then what is approved.
+
+    A loan belongs to the first step that matches it; `n_only` counts the loans that no other step
+    matches. One scan keeps, per loan, the list of steps that match, so both follow from one aggregate.
+    Profit is payments plus recoveries minus principal, over loans that have all three. Steps without
+    loans have rows too.
+    """
+    rules = sorted(rules, key=lambda r: r.rule_id)
+    steps = [r.rule_id for r in rules] + ["cutoff", "approved"]
+    hits = [r.predicate() for r in rules] + [F.col("score") < cutoff]
+    matched = F.array_compact(F.array(*[F.when(hit, F.lit(i)) for i, hit in enumerate(hits, 1)]))
+    loans = population.select("bad_flag", (F.col("total_pymnt") + F.col("recoveries") - F.col("loan_amnt")).alias("profit"), matched.alias("_hits"))
+    counts = loans.groupBy(F.coalesce(F.get("_hits", F.lit(0)), F.lit(len(steps))).alias("step_no")).agg(
+        F.count("*").alias("n"), F.avg("bad_flag").alias("bad_rate"), F.sum("profit").alias("profit"), F.count_if(F.size("_hits") <= 1).alias("n_only"))
+    names = population.sparkSession.createDataFrame(list(enumerate(steps, 1)), "step_no int, step string")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return names.join(counts, "step_no", "left").select("step_no", "step", count("n"), "bad_rate", "profit", count("n_only"))

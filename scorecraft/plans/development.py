@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorecraft import config
 from scorecraft.operators import prepare, sample, text
+from scorecraft.operators.maturity import default_curves
 from scorecraft.operators.sample import loan_rows, vintage_of
 from scorecraft.plans import inputs
 from scorecraft.plans.reference_sql import LOANS_CTE
@@ -82,6 +83,11 @@ def performance_window(spark: SparkSession, base: str) -> DataFrame:
     return sample.performance_window(inputs.loan_book(spark, base))
 
 
+def vintage_default_curves(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative default rate by months on book, for every vintage and term of the whole book."""
+    return default_curves(inputs.loan_book(spark, base))
+
+
 def build_dev_sample(spark: SparkSession, base: str) -> DataFrame:
     """The leakage-free development sample, written with its split column."""
     return inputs.published_sample(spark, base).select(
@@ -188,6 +194,19 @@ PERFORMANCE_WINDOW_SQL = f"""WITH {LOANS_CTE}
 SELECT id, CAST(12 * (year(last_pymnt_month) - year(issue_month)) + month(last_pymnt_month)
                 - month(issue_month) AS INTEGER) AS months FROM norm"""
 
+VINTAGE_DEFAULT_CURVES_SQL = f"""WITH {LOANS_CTE},
+snap AS (SELECT max(last_pymnt_month) AS s FROM norm),
+l AS (SELECT vintage, term_months, CASE WHEN loan_status IN ('Charged Off', 'Default') THEN greatest(COALESCE(
+             12 * (year(last_pymnt_month) - vintage) + month(last_pymnt_month) - month(issue_month), 0), 0) END AS m
+      FROM norm WHERE vintage IS NOT NULL AND term_months IS NOT NULL),
+g AS (SELECT vintage, term_months, count(*) AS n_loans, list(m) FILTER (m IS NOT NULL) AS defaults,
+             least(term_months, 12 * (year(any_value(s)) - vintage) + month(any_value(s)) - 12) AS until
+      FROM l, snap GROUP BY vintage, term_months),
+r AS (SELECT *, unnest(range(0, until + 1)) AS month FROM g)
+SELECT vintage, term_months, CAST(month AS INTEGER) AS month, n_loans,
+       COALESCE(len(list_filter(defaults, lambda x: x <= month)), 0) AS n_bad,
+       COALESCE(len(list_filter(defaults, lambda x: x <= month)), 0) / n_loans AS bad_rate FROM r"""
+
 BUILD_DEV_SAMPLE_SQL = f"""WITH {LOANS_CTE}
 SELECT * FROM sample"""
 

@@ -73,6 +73,13 @@ def rule_audit(spark: SparkSession, base: str, cutoff: float = config.DEFAULT_CU
     return policy.rule_audit(_profit_population(spark, base, "champion"), rules, cutoff)
 
 
+def policy_waterfall(spark: SparkSession, base: str, cutoff: float = config.DEFAULT_CUTOFF) -> DataFrame:
+    """What each hard rule and then the cutoff decline of the out-of-time champion loans, and what remains."""
+    population = _population(spark, base, "champion")
+    enriched = policy.enrich_scored(population, inputs.loan_book(spark, base), vintages=(OOT,))
+    return policy.policy_waterfall(enriched, load_hard_rules(read_table(spark, base, "hard_rules")), cutoff)
+
+
 def refresh_policy_views(spark: SparkSession, base: str) -> DataFrame:
     """Precompute what policy analysis serves, per model: summary metrics, grade
     tables and the 101-point cutoff and profit curves, each written as a table.
@@ -191,3 +198,25 @@ SELECT a.*, pr AS population_bad_rate, CASE WHEN pr > 0 THEN excluded_bad_rate /
        CASE WHEN n_excluded = 0 THEN 'no_exclusions' WHEN overlap >= 0.7 THEN 'redundant' WHEN pr = 0 THEN 'no_bads'
             WHEN excluded_bad_rate / pr >= 1.5 THEN 'keep' ELSE 'weak' END AS verdict
 FROM agg a, pop_rate"""
+
+POLICY_WATERFALL_SQL = f"""WITH {_POP},
+rp AS (SELECT p.applicant_id, p.bad_flag, p.score, p.total_pymnt + p.recoveries - n.loan_amnt AS profit,
+              {{'dti': n.dti, 'inq_last_6mths': n.inq_last_6mths, 'delinq_2yrs': n.delinq_2yrs,
+                'revol_util': n.revol_util_pct, 'pub_rec': n.pub_rec, 'annual_inc': n.annual_inc}} AS v
+       FROM pop p JOIN norm n ON p.applicant_id = n.id WHERE p.model_type = 'champion'),
+active AS (SELECT *, row_number() OVER (ORDER BY rule_id) AS step_no FROM hard_rules WHERE active),
+steps AS (SELECT step_no, rule_id AS step FROM active
+          UNION ALL SELECT (SELECT count(*) FROM active) + 1, 'cutoff' UNION ALL SELECT (SELECT count(*) FROM active) + 2, 'approved'),
+x AS (SELECT a.step_no, a.op, a.threshold, p.applicant_id,
+             CASE a.variable WHEN 'dti' THEN v.dti WHEN 'inq_last_6mths' THEN v.inq_last_6mths WHEN 'delinq_2yrs' THEN v.delinq_2yrs
+                  WHEN 'revol_util' THEN v.revol_util WHEN 'pub_rec' THEN v.pub_rec WHEN 'annual_inc' THEN v.annual_inc END AS value
+      FROM active a CROSS JOIN rp p),
+hits AS (SELECT applicant_id, step_no FROM x WHERE CASE op WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold
+                                                          WHEN '<' THEN value < threshold WHEN '<=' THEN value <= threshold END
+         UNION ALL SELECT applicant_id, (SELECT count(*) FROM active) + 1 FROM rp WHERE score < 546),
+own AS (SELECT applicant_id, min(step_no) AS step_no, count(*) AS k FROM hits GROUP BY applicant_id),
+placed AS (SELECT p.*, COALESCE(o.step_no, (SELECT max(step_no) FROM steps)) AS step_no, COALESCE(o.k, 1) AS k
+           FROM rp p LEFT JOIN own o ON p.applicant_id = o.applicant_id)
+SELECT CAST(s.step_no AS INTEGER) AS step_no, any_value(s.step) AS step, count(p.applicant_id) AS n, avg(p.bad_flag) AS bad_rate,
+       sum(p.profit) AS profit, count(p.applicant_id) FILTER (p.k = 1) AS n_only
+FROM steps s LEFT JOIN placed p ON s.step_no = p.step_no GROUP BY s.step_no"""

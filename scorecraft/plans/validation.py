@@ -3,6 +3,7 @@ discrimination, calibration, stability and grade tables."""
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +11,12 @@ from scorecraft.plans.reference_sql import psi_sql
 from scorecraft import config
 from scorecraft.functions import pd_to_points
 from scorecraft.operators import grades, metrics, stability
-from scorecraft.operators.calibration import apply_isotonic, apply_sigmoid, fit_isotonic, fit_sigmoid
+from scorecraft.operators import comparison
+from scorecraft.operators.calibration import apply_isotonic, apply_sigmoid, calibration_effect, fit_isotonic, fit_sigmoid
 from scorecraft.plans import inputs
 from scorecraft.plans.reference_sql import LOANS_CTE, SCORED_CTE, points_sql
+from scorecraft.sources import job_dir
+from scorecraft.sources.storage import publish_model
 
 
 def pd_to_score(spark: SparkSession, base: str) -> DataFrame:
@@ -142,6 +146,23 @@ def calibrate_sigmoid(spark: SparkSession, base: str) -> DataFrame:
     return oot.select("applicant_id", "raw_pd", apply_sigmoid(a, b).alias("calibrated_pd"))
 
 
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the challenger ranks the same applicants better than the champion, per split."""
+    return comparison.compare_models(inputs.published_scored(spark, base, split=True))
+
+
+def validate_calibrator(spark: SparkSession, base: str) -> DataFrame:
+    """What the challenger's saved calibrator changes on valid and out-of-time loans.
+
+    The map is fitted on valid once per input, saved, and only loaded afterwards.
+    """
+    path = f"{job_dir(spark, 'calibrator', inputs.fingerprint(spark, base, ['score_log', 'loan_book', 'grade_edges']))}/isotonic"
+    publish_model(spark, lambda: fit_isotonic(_challenger(spark, base)[0]), path)
+    scored = inputs.published_scored(spark, base, split=True).where(F.col("model_type") == "challenger")
+    rows = scored.select("split", "bad_flag", F.col("pd").alias("raw_pd"))
+    return calibration_effect(apply_isotonic(IsotonicRegressionModel.load(path), rows), ["split"])
+
+
 # Reference SQL of the jobs above.
 PD_TO_SCORE_SQL = f"""SELECT DISTINCT log_id, model_type, pd, {points_sql('pd')} AS points FROM score_log"""
 
@@ -255,3 +276,23 @@ FROM j"""
 
 
 CHARACTERISTIC_ANALYSIS_SQL = _characteristic_sql()
+
+COMPARE_MODELS_SQL = f"""WITH {LOANS_CTE}, {SCORED_CTE.strip()},
+pairs AS (SELECT a.split, a.applicant_id, a.bad_flag, a.pd AS pa, b.pd AS pb FROM scored a JOIN scored b
+          ON a.applicant_id = b.applicant_id AND a.model_type = 'champion' AND b.model_type = 'challenger'),
+long AS (SELECT split, applicant_id, bad_flag, 'a' AS side, pa AS pd FROM pairs UNION ALL SELECT split, applicant_id, bad_flag, 'b', pb FROM pairs),
+ranked AS (SELECT *, COALESCE(sum(1 - bad_flag) OVER lower, 0) + sum(1 - bad_flag) OVER upto AS goods_twice,
+                  sum(bad_flag) OVER every * 2 - COALESCE(sum(bad_flag) OVER lower, 0) - sum(bad_flag) OVER upto AS bads_twice,
+                  sum(1 - bad_flag) OVER every AS g, sum(bad_flag) OVER every AS b FROM long
+           WINDOW every AS (PARTITION BY split, side),
+                  upto AS (PARTITION BY split, side ORDER BY pd RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  lower AS (PARTITION BY split, side ORDER BY pd RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)),
+placed AS (SELECT split, applicant_id, bad_flag, side,
+                  CASE WHEN bad_flag = 1 THEN goods_twice / (2 * g) ELSE bads_twice / (2 * b) END AS p FROM ranked),
+d AS (SELECT a.split, a.bad_flag, a.p AS pa, b.p AS pb FROM placed a JOIN placed b ON a.applicant_id = b.applicant_id AND a.side = 'a' AND b.side = 'b'),
+m AS (SELECT split, count(*) FILTER (bad_flag = 1) AS n_bad, count(*) FILTER (bad_flag = 0) AS n_good,
+             avg(pa) FILTER (bad_flag = 1) AS auc_champion, avg(pb) FILTER (bad_flag = 1) AS auc_challenger,
+             var_samp(pb - pa) FILTER (bad_flag = 1) AS vb, var_samp(pb - pa) FILTER (bad_flag = 0) AS vg FROM d GROUP BY split),
+e AS (SELECT *, auc_challenger - auc_champion AS auc_diff, sqrt(vb / n_bad + vg / n_good) AS std_error FROM m)
+SELECT split, n_bad, n_good, auc_champion, auc_challenger, auc_diff, std_error,
+       auc_diff - 1.96e0 * std_error AS ci_low, auc_diff + 1.96e0 * std_error AS ci_high FROM e"""

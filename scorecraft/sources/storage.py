@@ -78,6 +78,19 @@ def _put_in_place(spark: SparkSession, staging: str, path: str) -> bool:
     return not fs.exists(target) and bool(fs.rename(source, target))
 
 
+def publish_model(spark: SparkSession, fit, path: str) -> str:
+    """Save the Spark ML model that `fit()` returns to `path`, unless one is there; then `fit` is not called.
+
+    The model is renamed into place once complete.
+    """
+    if not exists(spark, f"{path}/metadata"):
+        staging = f"{path.rstrip('/').rpartition('/')[0]}/_staging-{uuid.uuid4().hex[:12]}"
+        fit().write().save(staging)
+        if not _put_in_place(spark, staging, path) and not exists(spark, f"{path}/metadata"):
+            raise RuntimeError(f"{path} holds an incomplete model")
+    return path
+
+
 def publish_parquet(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write `df` once to `path` and return the folder holding the complete result.
 

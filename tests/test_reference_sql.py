@@ -14,6 +14,7 @@ CASES = [
     (development, "label_outcomes", ["id"]),
     (development, "assign_splits", ["id"]),
     (development, "performance_window", ["id"]),
+    (development, "vintage_default_curves", ["vintage", "term_months", "month"]),
     (development, "build_dev_sample", ["id"]),
     (development, "ingest_loans", ["id"]),
     (development, "cohort_summary", ["vintage"]),
@@ -41,6 +42,7 @@ CASES = [
     (validation, "ks_statistic", ["model_type", "split"]),
     (validation, "average_precision", ["model_type", "split"]),
     (validation, "evaluation_table", ["model_type", "split"]),
+    (validation, "compare_models", ["split"]),
     (validation, "brier_score", ["model_type", "vintage"]),
     (validation, "grade_table", ["model_type", "grade"]),
     (validation, "grade_monotonicity", ["model_type"]),
@@ -54,6 +56,7 @@ CASES = [
     (policy, "optimal_cutoff", ["model_type"]),
     (policy, "profit_uplift", ["model_type"]),
     (policy, "rule_audit", ["rule_id"]),
+    (policy, "policy_waterfall", ["step_no"]),
     (scorecard, "text_iv_comparison", ["variable"]),
     (validation, "score_psi", ["model_type"]),
     (validation, "feature_psi", ["variable"]),
