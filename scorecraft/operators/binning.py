@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecraft.operators.quantiles import approx_percentile_arrays
+from scorecraft.operators.quantiles import approx_percentile_arrays, percentile_arrays
 from scorecraft.sources.deployed import small_side
 from scorecraft.sources.runtime import ensure_importable
 
@@ -128,13 +128,17 @@ def _label(label: str):
 
 
 def fit_numeric_bins(train: DataFrame, variables, label: str = "bad_flag", n_prebins: int = 20,
-                     min_share: float = 0.05) -> DataFrame:
-    """Monotone IV-maximising range bins per numeric variable, plus a missing bin."""
+                     min_share: float = 0.05, exact: bool = False) -> DataFrame:
+    """Monotone IV-maximising range bins per numeric variable, plus a missing bin.
+
+    Pre-bins end at percentiles: those of a sketch, or `exact` ones, which cost further passes but do
+    not depend on how the rows are stored.
+    """
     cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value"))
                       for v in variables])
     long = train.select(_label(label).alias("_y"), F.inline(cells))
     probs = [i / n_prebins for i in range(1, n_prebins)]
-    edges = approx_percentile_arrays(long, "value", probs, ["variable"], name="_q").select(
+    edges = (percentile_arrays if exact else approx_percentile_arrays)(long, "value", probs, ["variable"], name="_q").select(
         "variable", F.array_sort(F.array_distinct("_q")).alias("_e"))
     x = F.col("value")
     prebin = F.size(F.filter("_e", lambda e: e <= x))

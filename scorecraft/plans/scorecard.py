@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.functions import parse_percent
-from scorecraft.operators import grades, scorecard as sc, woe
+from scorecraft.operators import grades, prepare, scorecard as sc, woe
+from scorecraft.operators.development import backtest, compare_feature_sets, develop
 from scorecraft.operators.sample import loan_rows
 from scorecraft.operators.scored import scored_frame_from_scorecard
 from scorecraft.plans import inputs
 from scorecraft.plans.reference_sql import LOANS_CTE, points_sql
+from scorecraft.sources import job_dir, publish_parquet
 
 
 def _scorecard_loans(spark: SparkSession, base: str, where=None) -> DataFrame:
@@ -140,7 +142,6 @@ def text_iv_comparison(spark: SparkSession, base: str) -> DataFrame:
 def coverage_sample(spark: SparkSession, base: str, n: int = 12) -> DataFrame:
     """A scored out-of-time audit set of about n loans, written as CSV."""
     from scorecraft.operators.sampling import coverage_sample as pick
-    from scorecraft.sources import job_dir, publish_parquet
     card = inputs.scorecard(spark, base)
     oot = inputs.published_sample(spark, base, check=False).where(F.col("split") == "oot")
     scored = sc.apply_scorecard(oot, card, keep=("id", *card.variables))
@@ -245,7 +246,6 @@ FROM lab l JOIN sc s ON l.id = s.id, ce WHERE l.split IN ('valid', 'oot')"""
 
 
 def _capped_train(spark: SparkSession, base: str) -> DataFrame:
-    from scorecraft.operators import prepare
     train = inputs.train_split(spark, base)
     return prepare.cap_outliers(train, prepare.caps_dict(prepare.fit_caps(train)))
 
@@ -273,59 +273,41 @@ def develop_champion(spark: SparkSession, base: str, model_version: str = "champ
     tables' format (scorecard_bins, scorecard_terms, grade_edges) under the
     shared folder, and its terms are returned with each variable's IV.
     """
-    from scorecraft import config
-    from scorecraft.operators.binning import fit_categorical_bins as fit_cat, fit_numeric_bins as fit_num
-    from scorecraft.operators.linear import fit_logistic
-    from scorecraft.sources import job_dir, publish_parquet
-    from scorecraft.sources.deployed import Bin, Scorecard
-    from pyspark.sql import Window
-
-    train = _capped_train(spark, base).cache()
-    fitted = fit_num(train, list(config.NUMERIC_FEATURES)).unionByName(
-        fit_cat(train, [c for c in config.CATEGORICAL_FEATURES])).cache()
-    rows = fitted.collect()
-    variables = sorted({r["variable"] for r in rows}, key=list(config.FEATURE_CANDIDATES).index)
-    bins = [Bin(r["variable"], r["bin_id"], r["kind"], r["lo"], r["hi"], tuple(r["categories"] or ()), r["woe"])
-            for r in rows]
-    positions = {v: i + 1 for i, v in enumerate(variables)}
-    draft = Scorecard(model_version, sorted(bins, key=lambda b: (positions[b.variable], b.bin_id)),
-                      {v: -1.0 for v in variables}, positions, {v: v for v in variables}, 0.0)
-    ivs = fitted.groupBy("variable").agg(F.sum("iv").alias("iv"))
-    pos = spark.createDataFrame(list(positions.items()), "variable string, position int")
-    order = Window.partitionBy(F.lit(1)).orderBy(F.desc(F.round("iv", 10)), "position")
-    ranking = ivs.join(pos, "variable").withColumn("rank", F.row_number().over(order))
-    encoded = woe.woe_encode(train, draft, keep=("bad_flag",)).cache()
-    chosen = woe.select_features(ranking, woe.woe_correlation(encoded, variables))
-    selected = [r["variable"] for r in chosen.where("selected").join(ranking.select("variable", "rank"), "variable")
-                .orderBy("rank").collect()]
-    if not selected:
+    train = inputs.train_split(spark, base).cache()
+    card, draft = develop(train, model_version)
+    if not draft.selected:
         raise ValueError("no variable passed feature selection")
-    terms = {r["variable"]: r["coefficient"] for r in
-             fit_logistic(encoded, [f"woe_{v}" for v in selected], names=selected).collect()}
-    final_pos = {v: i + 1 for i, v in enumerate(selected)}
-    card = Scorecard(model_version, [b for b in draft.bins if b.variable in final_pos],
-                     {v: terms[v] for v in selected}, final_pos, {v: v.replace("_", " ") for v in selected},
-                     terms["(intercept)"])
-    scores = sc.apply_scorecard(train, card, keep=("id", "bad_flag")).cache()
+    scores = sc.apply_scorecard(prepare.cap_outliers(train, draft.caps), card, keep=("id", "bad_flag")).cache()
     start = grades.fit_grade_edges(scores).collect()[0]["edges"]
     merged = grades.monotone_grades(scores, list(start)).orderBy(F.desc("grade")).collect()
     edges = [float(start[0])] + [r["hi"] for r in merged if r["hi"] is not None] + [float(start[-1])]
     root = job_dir(spark, f"develop_champion_{model_version}", inputs.fingerprint(spark, base, ["loan_book"]))
     publish_parquet(card.bins_frame(spark).drop("position"), f"{root}/scorecard_bins")
     term_rows = [(model_version, "(intercept)", 0, card.intercept, None)] + [
-        (model_version, v, final_pos[v], card.coefficients[v], card.labels[v]) for v in selected]
+        (model_version, v, card.positions[v], card.coefficients[v], card.labels[v]) for v in draft.selected]
     saved = publish_parquet(spark.createDataFrame(term_rows, "model_version string, variable string, position int, "
                                                              "coefficient double, label string"),
                             f"{root}/scorecard_terms")
     publish_parquet(spark.createDataFrame([("champion", model_version, edges)],
                                           "model_type string, model_version string, edges array<double>"),
                     f"{root}/grade_edges")
-    for df in (train, fitted, encoded, scores):
+    for df in (train, scores):
         df.unpersist()
+    ivs = spark.createDataFrame(list(draft.ivs.items()), "variable string, iv double")
     return spark.read.parquet(saved).join(ivs, "variable", "left").select(
         "model_version", "variable", "position", "coefficient", "label", "iv")
 
 
+def backtest_vintages(spark: SparkSession, base: str, vintages=(2013, 2014, 2015)) -> DataFrame:
+    """The scorecard redeveloped before each vintage and tested on it, to see whether its power lasts."""
+    return backtest(inputs.published_sample(spark, base, check=False), vintages)
+
+
+def benchmark_feature_sets(spark: SparkSession, base: str) -> DataFrame:
+    """What the narrow feature set costs, against all candidates and without each selected variable."""
+    return compare_feature_sets(inputs.published_sample(spark, base))
+
+
 def _text_iv_sql() -> str:
     from scorecraft.plans.development import _TOP_CTE
     return f"""WITH {LOANS_CTE}, {_BIN_CTE}, {_TOP_CTE},
