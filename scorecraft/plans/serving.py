@@ -16,7 +16,9 @@ from scorecraft.operators.scorecard import apply_scorecard
 from scorecraft.plans import inputs
 from scorecraft.plans.scorecard import _scorecard_loans
 from scorecraft.operators.sample import vintage_of
-from scorecraft.sources import job_dir, publish_parquet
+from scorecraft.operators.treepaths import DeployedTrees
+from scorecraft.sources import job_dir, publish_parquet, read_table
+from scorecraft.sources.runtime import ensure_importable
 
 log = logging.getLogger("scorecraft")
 
@@ -40,6 +42,14 @@ def score_applicants(spark: SparkSession, base: str) -> DataFrame:
                                     inputs.grade_scales(spark, base))
 
 
+def score_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every application answered by the deployed model or models it asks for."""
+    requests = scoring.first_deliveries(inputs.applications(spark, base), extra=("model",))
+    trees = DeployedTrees.load(read_table(spark, base, "tree_nodes"), read_table(spark, base, "calibration_points"), scoring.FEATURES)
+    ensure_importable(spark)
+    return scoring.score_requests(requests, inputs.scorecard(spark, base), inputs.grade_scales(spark, base), trees)
+
+
 def grade_distribution(spark: SparkSession, base: str) -> DataFrame:
     scored = score_applicants(spark, base).where("valid")
     return grades.grade_distribution(scored)

@@ -1,10 +1,16 @@
 """The boosted-tree challenger on small rows built by the test."""
 
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorecraft.operators import trees
+from scorecraft import config
+from scorecraft.operators import scoring, treepaths, trees
+from scorecraft.plans import inputs, serving
+from scorecraft.sources import read_table
 
 
 def made_up_loans(spark, n=600, seed=0):
@@ -48,3 +54,91 @@ def test_tuning_is_repeatable(spark):
     _, a = trees.tune(train, valid, n_trials=2, seed=5)
     _, b = trees.tune(train, valid, n_trials=2, seed=5)
     assert [r["valid_log_loss"] for r in a.collect()] == [r["valid_log_loss"] for r in b.collect()]
+
+
+def random_tree(rng, depth: int, variables: int) -> list:
+    """Nodes of a made-up tree that splits on the same few variables again and again."""
+    nodes = []
+
+    def grow(level: int, cover: float) -> int:
+        place = len(nodes)
+        nodes.append(None)
+        if level == depth or rng.uniform() < 0.15:
+            nodes[place] = treepaths.Node(-1, -1, -1, cover, float(rng.normal()))
+            return place
+        part = rng.uniform(0.1, 0.9)
+        left, right = grow(level + 1, cover * part), grow(level + 1, cover * (1 - part))
+        nodes[place] = treepaths.Node(int(rng.integers(variables)), left, right, cover, 0.0)
+        return place
+
+    grow(0, 100.0)
+    return nodes
+
+
+@pytest.mark.parametrize("rows", [3, 200])
+def test_path_attributions_match_all_subsets(rows):
+    rng, m = np.random.default_rng(7), 5
+    for depth in (0, 1, 4, 7):
+        nodes = random_tree(rng, depth, m)
+        sides = rng.integers(0, 2, (len(nodes), rows)).astype(bool)
+
+        def expected(known, row, place=0):
+            node = nodes[place]
+            if node.variable < 0:
+                return node.value
+            if node.variable in known:
+                return expected(known, row, node.left if sides[place, row] else node.right)
+            return sum(expected(known, row, c) * nodes[c].cover / node.cover for c in (node.left, node.right))
+        got, base = treepaths.attributions(treepaths.leaf_paths(nodes), lambda node: sides[node], rows, m)
+        assert base == pytest.approx(expected((), 0))
+        for row in range(3):
+            for j in range(m):
+                others = [i for i in range(m) if i != j]
+                want = sum(factorial(k) * factorial(m - 1 - k) / factorial(m) * (expected({*s, j}, row) - expected(s, row))
+                           for k in range(m) for s in combinations(others, k))
+                assert got[row, j] == pytest.approx(want, abs=1e-12)
+
+
+def leaf_of(nodes: dict, request) -> float:
+    """Value of the leaf that a request reaches, step by step."""
+    place = 1
+    while nodes[place]["variable"] is not None:
+        node = nodes[place]
+        x = request[node["variable"]]
+        left = node["missing_left"] if x is None else x in node["categories"] if node["categories"] is not None else x <= node["threshold"]
+        place = 2 * place + (not left)
+    return nodes[place]["value"]
+
+
+def test_requests_are_answered_by_the_model_they_name(spark, sf0001):
+    got = {r["request_id"]: r for r in serving.score_requests(spark, sf0001).collect()}
+    champion = {r["request_id"]: r for r in serving.score_applicants(spark, sf0001).collect()}
+    requests = {r["request_id"]: r for r in inputs.applications(spark, sf0001).collect()}
+    forest = {}
+    for r in read_table(spark, sf0001, "tree_nodes").collect():
+        forest.setdefault(r["tree_id"], {})[r["node_id"]] = r
+    points = np.array(sorted(map(tuple, read_table(spark, sf0001, "calibration_points").select("raw_pd", "calibrated_pd").collect())))
+    assert got.keys() == champion.keys() == requests.keys()
+    for i, r in got.items():
+        asked, own = requests[i]["model"], champion[i]
+        assert (r["model"], r["valid"], r["errors"], r["warnings"]) == (asked, own["valid"], own["errors"], own["warnings"])
+        by_champion, by_challenger = own["valid"] and asked != "challenger", own["valid"] and asked in ("challenger", "both")
+        assert [r[f"champion_{c}"] for c in ("score", "pd", "grade", "reasons")] == [own[c] if by_champion else None for c in ("score", "pd", "grade", "reasons")]
+        if not by_challenger:
+            assert r["challenger_score"] is r["challenger_pd"] is r["challenger_grade"] is r["challenger_reasons"] is r["score_gap"] is None
+            continue
+        margin = sum(leaf_of(tree, requests[i]) for tree in forest.values())
+        pd = np.interp(1 / (1 + np.exp(-margin)), *points.T)
+        assert r["challenger_pd"] == pytest.approx(pd, abs=5.1e-7)
+        assert r["challenger_score"] == pytest.approx(config.OFFSET - config.FACTOR * np.log(pd / (1 - pd)), abs=0.0501)
+        sizes = [x["attribution"] for x in r["challenger_reasons"]]
+        assert len(sizes) <= 3 and sizes == sorted(sizes, reverse=True) and all(x >= 0 for x in sizes)
+        assert r["score_gap"] == (pytest.approx(r["challenger_score"] - r["champion_score"], abs=1e-6) if by_champion else None)
+
+
+def test_reasons_are_the_largest_attributions(spark):
+    names = scoring.FEATURES
+    frame = spark.createDataFrame([("1", *[0.3, 0.5, -1.0, 0.5, 0.0, 1e-9, 0.1])], "id string, " + ", ".join(f"phi_{n} double" for n in (*trees.NUMERIC, *trees.CATEGORICAL)))
+    order = [*trees.NUMERIC, *trees.CATEGORICAL]
+    reasons = trees.tree_reasons(frame, "id").first()["reasons"]
+    assert [(r["variable"], r["log_odds_added"]) for r in reasons] == [(order[1], 0.5), (order[3], 0.5), (order[0], 0.3)] and len(names) == 7
