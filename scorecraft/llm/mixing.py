@@ -30,8 +30,12 @@ def find_exponent(shares: DataFrame, target_entropy: float | None, max_repetitio
     first = shares.agg(F.count("*"), F.max("p"), F.min("p")).first()
     if not first[0]:
         return 1.0
-    spread = math.log(first[1] / first[2])
-    floor = 0.0 if max_repetition is None or spread == 0 else max(0.0, 1 - math.log(max_repetition) / spread)
+    spread, floor = math.log(first[1] / first[2]), 0.0
+    if max_repetition is not None and spread > math.log(max_repetition):
+        too_low, floor = 0.0, 1.0
+        for _ in range(60):
+            middle = (too_low + floor) / 2
+            too_low, floor = (middle, floor) if (1 - middle) * spread > math.log(max_repetition) else (too_low, middle)
     if target_entropy is None:
         return floor
     for _ in range(steps):
@@ -57,10 +61,11 @@ def mix(docs: DataFrame, target_entropy: float | None = None, max_repetition: fl
     group however large the source.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    epoch, turn, source, tokens, block, rank = spare(docs, "epoch", "turn", "mixsource", "mixtokens", "mixblock", "mixrank")
-    keyed = docs.withColumns({source: F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-                              tokens: F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-                              rank: F.xxhash64(F.lit(seed), "doc_id", F.length("text"))})
+    names, (source, tokens, block, rank, epoch, turn) = spare(docs, "epoch", "turn"), ("source", "tokens", "block", "rank", "epoch", "turn")
+    # The document's own columns travel in one struct, so none of them can clash with those of the plan.
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias(source),
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias(tokens),
+                        F.xxhash64(F.lit(seed), "doc_id", F.length("text")).alias(rank))
     sized = scratch.save(keyed.groupBy(source).agg(F.sum(tokens).alias("total"), F.count("*").alias("n")))
     all_tokens = sized.agg(F.sum("total")).first()[0] or 0
     shares = sized.where("total > 0").withColumn("p", F.col("total") / F.lit(float(max(all_tokens, 1))))
@@ -90,4 +95,4 @@ def mix(docs: DataFrame, target_entropy: float | None = None, max_repetition: fl
     split = placed.where(cut).withColumn("readings", F.col("passes") + F.when(
         F.coalesce(F.sum(tokens).over(inner), F.lit(0)) < F.col("left"), 1).otherwise(0))
     read = sure.unionByName(split).where("readings > 0").withColumn(epoch, F.explode(F.sequence(F.lit(0), F.col("readings") - 1)))
-    return read.withColumn(turn, order).select(*[F.col(f"`{c}`") for c in docs.columns], epoch, turn)
+    return read.select("doc.*", F.col(epoch).alias(names[0]), order.alias(names[1]))

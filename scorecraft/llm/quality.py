@@ -53,6 +53,7 @@ class AttentionModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: dict[str, np.ndarray]
+    documents: int = 0  # labelled documents it was trained on
 
     def forward(self, rows: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         """Scores `p` of the bags that begin at `starts`, with what the gradient needs."""
@@ -98,7 +99,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, width: int = 16, steps: in
         return AttentionModel(np.zeros(d), np.ones(d), weights)
     rows = np.concatenate(bags)
     starts = np.concatenate(([0], np.cumsum([len(b) for b in bags])[:-1]))
-    model = AttentionModel(rows.mean(0), rows.std(0) + 1e-3, weights)
+    model = AttentionModel(rows.mean(0), rows.std(0) + 1e-3, weights, len(bags))
     first, second = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
     for t in range(1, steps + 1):
         for k, g in model.gradient(model.forward(rows, starts), starts, labels).items():
@@ -119,7 +120,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -
 
     At most `max_documents` labelled documents are used, picked by a hash of the id, so the driver
     holds a bounded sample of passage features. Null labels and ids take no part; of repeated labels
-    of one document the higher counts.
+    of one document the higher counts, and of repeated documents with one id the first text.
     """
     prepare_workers(docs.sparkSession)
     picked = (labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id") & F.col("doc_id").isNotNull())
@@ -132,7 +133,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -
                 [batch.column("doc_id"), batch.column("quality").cast(pa.int32()),
                  pa.array([passages(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())], ["doc_id", "quality", "rows"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "quality", "text")
+    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     table = found.mapInArrow(encode, "doc_id long, quality int, rows binary").toArrow().sort_by("doc_id")
     bags = [np.frombuffer(r.as_py(), np.float32).reshape(-1, len(FEATURES)) for r in table["rows"]]
     return train(bags, table["quality"].to_numpy().astype(float))

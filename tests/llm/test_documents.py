@@ -126,6 +126,20 @@ def test_every_source_is_read_in_full_and_none_too_often(spark, docs):
     assert mixing.mix(empty(spark)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark, docs):
+    names = ["size", "passes", "left", "blocks", "readings", "before", "total", "rank", "doc", "epoch"]
+    mixed = mixing.mix(docs.select("*", *[F.concat(F.lit(c), "row").alias(c) for c in names]))
+    assert mixed.columns == [*docs.columns, *names, "epoch_", "turn"]
+    plain = sorted(r["row"] for r in mixing.mix(docs).collect())
+    rows = mixed.collect()
+    assert sorted(r["row"] for r in rows) == plain and all(r[c] == f"{c}{r['row']}" for r in rows for c in names)
+
+
+def test_without_labels_no_document_is_rejected(spark, docs, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_second_readings_come_after_all_first_ones(spark):
     rows = [(i, words(i % 7, 10), "big" if i % 10 else "small", i) for i in range(400)]
     order = [r["row"] for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()]
