@@ -14,8 +14,10 @@ from scorecraft.llm.tables import Scratch, read
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the classifier, trained on `labels`, scores 0.7 or more."""
+    """Documents that the classifier, trained on `labels`, scores 0.7 or more; all of them if no label says which are good."""
     model = quality.fit_quality(docs, read(spark, base, "labels"))
+    if not model.documents:
+        return docs
     return docs.where(quality.quality_score(model, F.col("text")) >= 0.7)
 
 
