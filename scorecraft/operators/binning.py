@@ -108,7 +108,7 @@ def _merge_group(min_share: float, categorical: bool):
             bad, tot = float(part["n_bad"].sum()), float(part["n"].sum())
             woe, iv = _iv_terms(tot - bad, bad, G, B)
             if categorical:
-                rows.append((variable, bin_id, "categories", None, None, sorted(part["slot"].tolist()),
+                rows.append((variable, bin_id, "categories", None, None, sorted(c for own in part["members"] for c in own),
                              int(tot), int(bad), woe, iv))
             else:
                 lo = None if i == 0 else float(part["lo_edge"].iloc[0])
@@ -155,14 +155,24 @@ def fit_numeric_bins(train: DataFrame, variables, label: str = "bad_flag", n_pre
 
 
 def fit_categorical_bins(train: DataFrame, variables, label: str = "bad_flag",
-                         min_share: float = 0.05) -> DataFrame:
-    """Groups of categories of similar bad rate per categorical variable, plus a missing bin."""
+                         min_share: float = 0.05, max_prebins: int = 200) -> DataFrame:
+    """Groups of categories of similar bad rate per categorical variable, plus a missing bin.
+
+    Up to `max_prebins` categories are merged one by one. Beyond it, those whose bad rates agree to one
+    part in `max_prebins` are pooled on Spark first, so the merge always sees a short list.
+    """
     cells = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("value"))
                       for v in variables])
     counts = (train.select(_label(label).alias("_y"), F.inline(cells))
               .groupBy("variable", F.col("value").alias("slot"))
-              .agg(F.count("*").alias("n"), F.sum("_y").alias("n_bad"))
-              .select("variable", F.lit(None).cast("int").alias("prebin"), "slot", "n", "n_bad",
+              .agg(F.count("*").alias("n"), F.sum("_y").alias("n_bad")))
+    known = small_side(counts.groupBy("variable").agg(F.count("slot").alias("_known")))
+    rate = F.floor(F.col("n_bad") / F.col("n") * (max_prebins - 1)).cast("int")
+    pool = F.when(F.col("slot").isNotNull() & (F.col("_known") > max_prebins), rate)
+    counts = (counts.join(known, "variable").withColumn("prebin", pool)
+              .groupBy("variable", "prebin", F.when(F.col("prebin").isNull(), F.col("slot")).alias("_own"))
+              .agg(F.min("slot").alias("slot"), F.array_sort(F.collect_list("slot")).alias("members"), F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+              .select("variable", "prebin", "slot", "members", "n", "n_bad",
                       F.lit(None).cast("double").alias("lo_edge"), F.lit(None).cast("double").alias("hi_edge")))
     ensure_importable(train.sparkSession)
     return counts.groupBy("variable").applyInPandas(_merge_group(min_share, True), BIN_SCHEMA)

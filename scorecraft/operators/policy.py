@@ -63,16 +63,19 @@ def _grid_cutoff(i, s0, s1, points: int) -> Column:
 
 
 def grid_cells(population: DataFrame, keys=("model_type",), points: int = config.GRID_POINTS,
-               sums: dict | None = None) -> DataFrame:
+               sums: dict | None = None, scored: DataFrame | None = None) -> DataFrame:
     """Rows per (keys, grid_index, cutoff) of an even grid from the lowest to the highest
     score (the last point is the maximum itself), with the approved count, approved
-    bads and approved `sums` at every point, plus population totals."""
+    bads and approved `sums` at every point, plus population totals.
+
+    `scored` are the same rows before columns were joined to them; the score range is taken from there,
+    so that the join runs once."""
     keys = list(keys)
     sums = sums or {}
     last = points - 1
     spark = population.sparkSession
-    spans = population.groupBy(*keys).agg(F.min("score").alias("_s0"), F.max("score").alias("_s1"),
-                                          F.count("*").alias("_pop_n"), F.sum("bad_flag").alias("_pop_bad"))
+    spans = (population if scored is None else scored).groupBy(*keys).agg(
+        F.min("score").alias("_s0"), F.max("score").alias("_s1"), F.count("*").alias("_pop_n"), F.sum("bad_flag").alias("_pop_bad"))
     # One row per group (model): kept as a small local relation so the
     # population is scanned once more only, to count the grid cells.
     span = spark.createDataFrame(collect_bounded(spans, what="score spans"), spans.schema)
@@ -194,17 +197,17 @@ def loan_profit(loans: DataFrame) -> DataFrame:
 
 
 def profit_curve(population: DataFrame, avg_loan_amnt: float = config.AVG_LOAN_AMOUNT,
-                 keys=("model_type",), points: int = config.GRID_POINTS) -> DataFrame:
+                 keys=("model_type",), points: int = config.GRID_POINTS, scored: DataFrame | None = None) -> DataFrame:
     """Mean return and expected annual profit of approved loans at every grid point.
 
     expected_annual_profit = mean(return rate of approved) * avg_loan_amnt *
     approved count (the mean is unweighted); NULL when nobody is approved. Any
-    NULL return rate in the population stops the job.
+    NULL return rate in the population stops the job. `scored` as in grid_cells.
     """
     if not (0 < avg_loan_amnt <= 1e7):
         raise ValueError("avg_loan_amnt must lie in (0, 1e7]")
     keys = list(keys)
-    g = grid_cells(population, keys, points, sums={"rr": F.col("return_rate")})
+    g = grid_cells(population, keys, points, sums={"rr": F.col("return_rate")}, scored=scored)
     g = guard(g, F.col("_nulls_rr") > 0, "population has a NULL return rate")
     approved = F.col("approved_count")
     mean = F.when(approved > 0, F.col("approved_rr") / approved)

@@ -56,7 +56,9 @@ def _profit_population(spark: SparkSession, base: str, model_type=None) -> DataF
 
 
 def profit_curve(spark: SparkSession, base: str, avg_loan_amnt: float = config.AVG_LOAN_AMOUNT) -> DataFrame:
-    return policy.profit_curve(_profit_population(spark, base), avg_loan_amnt)
+    scored = _population(spark, base)
+    loans = policy.loan_profit(policy.enrich_scored(scored, inputs.loan_book(spark, base), vintages=(OOT,)))
+    return policy.profit_curve(loans, avg_loan_amnt, scored=scored)
 
 
 def optimal_cutoff(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,10 @@ class BucketedState:
         return spark.read.schema(schema).parquet(*paths) if paths else None
 
     def write(self, spark: SparkSession, df: DataFrame, version: int, touched) -> None:
-        """Write the rows of the touched buckets (df has a `bucket` column), then the manifest."""
+        """Write the rows of the touched buckets (df has a `bucket` column), then the manifest.
+
+        The manifest is renamed into place once complete, so a stop on the way leaves the batch undone.
+        """
         import json
         publish_parquet(df, f"{self.root}/v={version:012d}", partition_by=["bucket"])
         _, current = self.manifest(spark)
@@ -114,6 +119,9 @@ class BucketedState:
         jvm = spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(self._manifest_path(version))
         fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        out = fs.create(target, True)
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_manifest/_draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         out.write(bytearray(json.dumps({str(b): v for b, v in current.items()}).encode()))
         out.close()
+        if not fs.rename(draft, target):
+            raise RuntimeError(f"cannot put {target} in place")

@@ -82,3 +82,15 @@ def test_file_of_repeated_requests_changes_nothing(spark, sf0001, name):
     for _ in range(2):
         rows.coalesce(1).write.mode("append").parquet(f"{root}/in")
         assert compare(run(spark, sf0001, f"{root}/in", f"{root}/out"), sf0001, sql, keys) > 0
+
+
+def test_half_written_manifest_is_not_read(spark):
+    from scorecraft.streaming.common import BucketedState
+    state = BucketedState(f"{shared_dir(spark)}/tests/manifest-{uuid.uuid4().hex[:8]}", buckets=2)
+    rows = lambda x: spark.createDataFrame([(x, 0)], "x int, bucket int")
+    state.write(spark, rows(1), 0, [0])
+    fs, draft = storage._hadoop_fs(spark, f"{state.root}/_manifest/_draft-stopped")
+    fs.create(draft, False).close()
+    assert state.manifest(spark) == (0, {0: 0}) and not state.has_version(spark, 1)
+    state.write(spark, rows(2), 1, [0])
+    assert [r["x"] for r in state.read(spark, "x int").collect()] == [2]
