@@ -77,5 +77,8 @@ class Lexicon:
             going = going[length[going] > depth]
         return np.where((state >= 0) & (self.ends[state] == 1), number, -1)
 
-    def tokens(self, number: int) -> bytes:
-        return self.ids[self.starts[number]:self.starts[number + 1]].tobytes()
+    def tokens(self, numbers: np.ndarray) -> list[bytes]:
+        """Ids of each word by its number, as they were given; nothing for -1."""
+        ids, known = memoryview(self.ids).cast("B"), numbers >= 0
+        starts, ends = (np.where(known, 4 * self.starts[numbers + i], 0).tolist() for i in (0, 1))
+        return [bytes(ids[a:b]) for a, b in zip(starts, ends)]

@@ -35,6 +35,14 @@ LONG_WORD = 100
 _RECENT = re.compile("[ᲀ-᲏Ꟁ-ꟿ\U00010000-\U0010ffff]")
 
 
+def ascii_pattern(pattern: str) -> str:
+    """The pattern with the ASCII members of its classes spelt out, so that a faster library matches the same in ASCII texts."""
+    def members(escape: str) -> str:
+        return "".join(rf"\x{i:02x}" for i in range(128) if regex.match(escape, chr(i)))
+    inside = lambda found: re.sub(r"\\s|\\p\{[LN]\}", lambda c: members(c[0]), found[0])
+    return re.sub(r"\[[^\]]*\]", inside, pattern)
+
+
 class WordPieces:
     """The rules of one tokenizer file: normal form, words, and merges of byte pairs."""
 
@@ -50,10 +58,12 @@ class WordPieces:
             raise ValueError(f"{path} is not a word-level BPE file of the kind that is supported")
         self.library = Tokenizer.from_file(path)
         self.words = regex.compile(first["pattern"]["Regex"]).findall
+        self.ascii_words = re.compile(ascii_pattern(first["pattern"]["Regex"])).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         vocab, end = model["vocab"], model["end_of_word_suffix"]
-        self.names = {i: t for t, i in (vocab | self.special).items()}
+        names = {i: t for t, i in (vocab | self.special).items()}
+        self.names = [names.get(i, "") for i in range(max(names) + 1)]
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letter = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
         self.byte = {c: b for b, c in letter.items()}
@@ -65,6 +75,8 @@ class WordPieces:
 
     def split(self, text: str) -> list[str | int]:
         """Words of a text in normal form; special tokens, which a text may spell out, as their ids."""
+        if text.isascii() and not any(s in text for s in self.special):
+            return self.ascii_words(text.lower())
         out: list[str | int] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
@@ -154,7 +166,7 @@ class WordPieces:
         split = [self.split(t) for t in texts]
         distinct = [w for w in dict.fromkeys(chain.from_iterable(split)) if isinstance(w, str)]
         spelt = [w.encode() for w in distinct]
-        found = [lexicon.tokens(n) if n >= 0 else b"" for n in lexicon.find(spelt).tolist()]
+        found = lexicon.tokens(lexicon.find(spelt))
         unseen = [i for i, ids in enumerate(found) if not ids]
         for i, ids in zip(unseen, self.merge([spelt[i] for i in unseen])):
             found[i] = ids
@@ -194,12 +206,12 @@ def fit_lexicon(docs: DataFrame, tokenizer_file: str | None = None, size: int =
         split, seen = pieces(path).split, Counter()
 
         def rows():
-            found = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            short = {w: n for w, n in seen.items() if isinstance(w, str) and len(w) <= longest}
             seen.clear()
-            return found
+            return pa.RecordBatch.from_arrays([pa.array(list(short), pa.string()), pa.array(list(short.values()), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column(0):
-                seen.update(w for w in split(text.as_py() or "") if isinstance(w, str) and len(w) <= longest)
+                seen.update(split(text.as_py() or ""))
                 if len(seen) > 1 << 19:
                     yield rows()
         yield rows()

@@ -25,7 +25,7 @@ def test_lexicon_finds_its_words_only():
     words = [b"a", b"tap", b"taps", b"top", b"tops", b"\xff\x00"]
     lexicon = Lexicon(Lexicon.build({w: bytes([i, 0, 0, 0]) * 2 for i, w in enumerate(words)}))
     found = lexicon.find([*words, b"", b"t", b"tapsy", b"b", b"\xff"])
-    assert [lexicon.tokens(n) for n in found[:6]] == [bytes([i, 0, 0, 0]) * 2 for i in range(6)] and (found[6:] == -1).all()
+    assert lexicon.tokens(found) == [bytes([i, 0, 0, 0]) * 2 for i in range(6)] + [b""] * 5 and (found[6:] == -1).all()
     assert len(shared_states(sorted(words))) == 6  # "tap(s)" and "top(s)" share all states after their vowel
     assert (Lexicon(Lexicon.build({})).find([b"a", b""]) == -1).all()
 
