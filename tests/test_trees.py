@@ -142,3 +142,13 @@ def test_reasons_are_the_largest_attributions(spark):
     order = [*trees.NUMERIC, *trees.CATEGORICAL]
     reasons = trees.tree_reasons(frame, "id").first()["reasons"]
     assert [(r["variable"], r["log_odds_added"]) for r in reasons] == [(order[1], 0.5), (order[3], 0.5), (order[0], 0.3)] and len(names) == 7
+
+
+def test_incomplete_trees_still_score():
+    """Made-up nodes: a split without its threshold, one without categories, and one without children."""
+    def node(n, variable, value, **k):
+        return {"tree_id": 1, "node_id": n, "variable": variable, "threshold": None, "categories": None, "missing_left": True, "cover": 4, "value": value} | k
+    nodes = [node(1, "a", 0.0, cover=8), node(2, None, 1.0), node(3, "b", 0.0), node(6, None, 2.0, cover=2), node(7, "a", 3.0, threshold=5.0, cover=2)]
+    forest = treepaths.DeployedTrees(nodes, [{"raw_pd": 0.5, "calibrated_pd": 0.4}], ["a", "b"])
+    margin, parts = forest.explain([np.array([1.0, np.nan, 1.0]), np.array(["x", "x", None], object)])
+    assert margin == pytest.approx([3.0, 1.0, 2.0]) and parts.shape == (3, 2)
