@@ -121,3 +121,39 @@ def test_repeated_blocks_of_a_host_are_its_template(spark):
     pages = [(i, f"http://one.org/{i}", PAGE.format(i=i, open="", close="")) for i in range(12)]
     got = webpages.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert all(r["text"] == f"Title&{r['page_id']}\n\nOne bold text {r['page_id']} more\n\nTwo {r['page_id']}" for r in got)
+
+
+def texts_of(spark, htmls, host="one.org"):
+    frame = spark.createDataFrame([(i, f"http://{host}/{i}", h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    return [r["text"] for r in webpages.extract_main_text(frame).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("open_tag, close_tag", [("<article>", "</article>"), ("<div>", "</div>")])
+def test_main_text_does_not_depend_on_the_number_of_pages(spark, open_tag, close_tag):
+    """Made-up recipes: a heading that all of them have stays, unnamed menus and notices go."""
+    page = ("<html><body><div><a href=/a>Home {j}</a> <a href=/b>News</a></div><div>We value your privacy</div>" + open_tag
+            + "<h1>Cake {i}</h1><h2>Ingredients</h2><p>Flour {i}" + close_tag + "<div>All rights reserved</div></body></html>")
+    few, many = (texts_of(spark, [page.format(i=i, j=i % 2) for i in range(n)]) for n in (9, 12))
+    assert few == many[:9] and many[11] == "Cake 11\n\nIngredients\n\nFlour 11"
+
+
+def test_copies_of_one_article_keep_it(spark):
+    """Made-up mirrors: equal pages say nothing about a template, nor do pages that differ only in their adverts."""
+    for tag in ("article", "div"):
+        assert set(texts_of(spark, [f"<body><{tag}><h1>News</h1><p>Text</{tag}><footer>f</footer>"] * 12)) == {"News\n\nText"}
+    varied = [f"<body><div class=ad>Buy {i}</div><div><h1>News</h1><p>Text</div>" for i in range(12)]
+    assert set(texts_of(spark, varied)) == {"News\n\nText"}
+
+
+def test_names_are_hints_on_whole_elements():
+    article = '<article><h1>A</h1><h2 id="share-prices">B</h2><section id="related-work"><p>C</p></section><div class="share-buttons">no</div></article>'
+    text = "A\n\nB\n\nC"
+    assert webpages.main_text(article, []) == text
+    assert webpages.main_text(f'<div class="content has-sidebar">{article}</div>', []) == text
+    assert webpages.main_text(f'<div class="sidebar">{article}</div><div class="comments"><article>Nice</article></div>', []).startswith(text)
+    assert webpages.main_text(f'{article}<div id="comments"><article class="comment-body">Nice</article></div>', []) == text
+
+
+def test_classes_nest_within_one_slot():
+    page = [10, 1, 20, 21, 2, 30, 3]
+    assert webpages.nested(page, [[1, 2, 3], [20, 21], [10, 30], [21, 20], [7, 8]]) == [1, 2, 3, 4, 6]
