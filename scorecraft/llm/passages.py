@@ -14,11 +14,12 @@ from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.llm.tables import Scratch, spare, split
-from scorecraft.llm.texts import LOWER, normal, shingle_hashes
+from scorecraft.llm.texts import LOWER
 
 SEED_WORDS = 5
 WINDOW = 4
@@ -27,6 +28,33 @@ REACH = 20
 MARGIN = 125
 MAX_SHIFT = 8
 LEAST_SPAN = 8
+CUT = 64
+#: An odd factor and its inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
+UNBASE = pow(BASE, -1, 1 << 64)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").translate(LOWER).split()
+
+
+def run_hashes(words: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each size, a hash of every run of that many words, from one hash per word; of the whole text if it has fewer.
+
+    A run's hash is a polynomial in its words' hashes, taken from running sums over the whole text.
+    """
+    n = len(words)
+    factors = np.array([[BASE], [UNBASE]], np.uint64).repeat(n, axis=1)
+    factors[:, :1] = 1
+    powers, inverses = np.cumprod(factors, axis=1, dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
+    out = []
+    for size in sizes:
+        size = min(size, n)
+        run = (sums[size:] - sums[:n - size + 1])[:n] * inverses[:n - size + 1]
+        run = (run ^ run >> np.uint64(32)) * np.uint64(BASE)
+        out.append(run ^ run >> np.uint64(29))
+    return out
 
 
 def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -146,23 +174,34 @@ def _digest(docs: DataFrame):
     return F.xxhash64("doc_id", "text")
 
 
+def seeds_of(text: str | None, long_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a text and their places; odd ones are long."""
+    words = words_of(text)
+    short, long = run_hashes(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), SEED_WORDS, long_words)
+    places = minimizers(short, WINDOW), minimizers(long if len(words) > long_words else long[:0], LONG_WINDOW)
+    return np.concatenate((short[places[0]] & ~np.uint64(1), long[places[1]] | np.uint64(1))).view(np.int64), np.concatenate(places)
+
+
+def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    """Seeds that occur more than once. Only their hashes are shuffled."""
+    long_words = _long_words(min_words)
+
+    def of(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([seeds_of(t.as_py(), long_words)[0] for t in batch.column(0)]))], ["seed"])
+    return docs.select("text").mapInArrow(of, "seed long").groupBy("seed").count().where("count > 1").select("seed")
+
+
 def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    """Seeds of every document; odd ones are long."""
+    """Seeds of every document with their places."""
     long_words = _long_words(min_words)
 
     def of(batches):
         for batch in batches:
             ids, digests, texts = (batch.column(i) for i in range(3))
-            hashes, at = [], []
-            for text in texts:
-                words = normal(text.as_py())
-                short = shingle_hashes(words, SEED_WORDS)
-                long = shingle_hashes(words, long_words) if len(short) > long_words - SEED_WORDS else short[:0]
-                places = minimizers(short, WINDOW), minimizers(long, LONG_WINDOW)
-                at.append(np.concatenate(places))
-                hashes.append(np.concatenate((short[places[0]] & ~np.uint64(1), long[places[1]] | np.uint64(1))))
+            hashes, at = zip(*(seeds_of(t.as_py(), long_words) for t in texts))
             row = pa.array(np.repeat(np.arange(len(at)), [len(x) for x in at]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes).view(np.int64)), ids.take(row), digests.take(row),
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), ids.take(row), digests.take(row),
                                               pa.array(np.concatenate(at).astype(np.int32))], ["seed", "doc_id", "digest", "at"])
     return docs.select(F.col("doc_id").cast("long"), _digest(docs).alias("digest"), "text").mapInArrow(
         of, "seed long, doc_id long, digest long, at int")
@@ -205,35 +244,42 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     rows (same id and text) do not count. Null and empty texts have no passages.
     """
     scratch = scratch or Scratch(docs.sparkSession, "passages")
-    seeds = scratch.save(_seeds(docs, min_words))
-    # Most seeds occur once; counting is cheap and leaves few rows to look for the first document in.
-    repeated = scratch.save(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    likely = split(seeds, "seed", repeated)[0]
+    # Most seeds occur once. They are counted first, then made again and dropped where they are made.
+    repeated = scratch.save(_repeated_seeds(docs, min_words))
+    seeds = scratch.save(split(_seeds(docs, min_words), "seed", repeated)[0])
     # Written out, so that Spark can split a seed that very many documents have when it joins.
-    first = scratch.save(likely.groupBy("seed").agg(F.min(F.struct("doc_id", "digest", "at")).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    first = scratch.save(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "digest", "at")).alias("first"), F.min("digest").alias("low"), F.max("digest").alias("high"))
                          .where("low <> high").select("seed", "first"))
     size = F.when(F.col("seed") % 2 == 0, SEED_WORDS).otherwise(_long_words(min_words))
     matches = split(seeds, "seed", first)[0].join(first, "seed").where("digest <> first.digest").groupBy("doc_id", "digest").agg(
-        F.collect_list(F.struct("first.doc_id", "first.digest", "first.at", F.col("at").alias("own"), size.alias("size"))).alias("matches"))
+        F.collect_set(F.struct("first.doc_id", "first.digest", "first.at", F.col("at").alias("own"), size.alias("size"))).alias("matches"))
     found = scratch.save(_chained(matches, min_words).withColumn("chain", F.monotonically_increasing_id()))
     scratch.drop(seeds)
 
-    # The words around both ends of each chain, cut out before they travel to the alignment.
+    # The words around each chain. A text is split once for all its chains, and chains of nearly the same place share a cut.
     start = lambda side: F.greatest(F.lit(0), F.col("anchors")[0][side] - MARGIN)
-    wanted = scratch.save(found.select("chain", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("digest").alias("digest"), start("a").alias("from"), (F.col("a_end") + MARGIN).alias("to")),
-        F.struct(F.lit(1).alias("side"), F.col("origin").alias("digest"), start("b").alias("from"), (F.col("b_end") + MARGIN).alias("to")))).alias("x")).select("chain", "x.*"))
-    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1))
-    texts, _ = split(docs.select(_digest(docs).alias("digest"), "text"), "digest", wanted)
-    cuts = wanted.join(texts, "digest").select("chain", "side", F.array_join(F.slice(words, F.col("from") + 1, F.col("to") - F.col("from")), " ").alias("words"))
+    place = lambda i, digest, side: F.struct(F.lit(i).alias("side"), F.col(digest).alias("digest"), F.floor(start(side) / CUT).cast("int").alias("from"),
+                                             F.ceil((F.col(f"{side}_end") + MARGIN) / CUT).cast("int").alias("to"))
+    wanted = scratch.save(found.select("chain", F.explode(F.array(place(0, "digest", "a"), place(1, "origin", "b"))).alias("x")).select("chain", "x.*"))
+    needed = scratch.save(wanted.groupBy("digest").agg(F.collect_set(F.struct("from", "to")).alias("places")))
+
+    def cut(texts: pa.Array, all_places: pa.Array) -> pa.Array:
+        out = []
+        for text, places in zip(texts, all_places):
+            words = words_of(text.as_py())
+            out.append([{**p, "words": b" ".join(words[p["from"] * CUT:p["to"] * CUT])} for p in places.as_py()])
+        return pa.array(out, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("words", pa.binary())])))
+    texts = split(docs.select(_digest(docs).alias("digest"), "text"), "digest", needed)[0].groupBy("digest").agg(F.first("text").alias("text"))
+    pieces = texts.join(needed, "digest").select("digest", F.explode(F.arrow_udf(cut, "array<struct<from:int,to:int,words:binary>>")("text", "places")).alias("x"))
+    cuts = wanted.join(pieces.select("digest", "x.*"), ["digest", "from", "to"])
     sides = cuts.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.col("words"))).alias(n) for i, n in ((0, "own"), (1, "ref"))])
 
     def verify(batches):
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                a, b = (np.fromiter(map(hash, (row[k] or "").encode().translate(LOWER).split()), np.int64) for k in ("own", "ref"))
-                at_a, at_b = (max(0, row["anchors"][0][k] - MARGIN) for k in ("a", "b"))
+                a, b = (np.fromiter(map(hash, (row[k] or b"").split()), np.int64) for k in ("own", "ref"))
+                at_a, at_b = (max(0, row["anchors"][0][k] - MARGIN) // CUT * CUT for k in ("a", "b"))
                 for s, e, rs, re, share in align(a, b, [(x["a"] - at_a, x["b"] - at_b) for x in row["anchors"]], min_words, similarity):
                     out.append({"doc_id": row["doc_id"], "digest": row["digest"], "start": s + at_a, "end": e + at_a, "origin_id": row["origin_id"],
                                 "origin_start": rs + at_b, "origin_end": re + at_b, "similarity": share})
