@@ -11,9 +11,11 @@ chained in the order of both texts with gap costs, and the words around each cha
 from __future__ import annotations
 
 from bisect import bisect_right
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,45 +34,74 @@ CUT = 64
 #: An odd factor and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
+#: A number for each byte, the same for both cases of A-Z; and which bytes are white space.
+LETTERS = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in LOWER], np.uint64)
+SPACE = np.isin(np.arange(256), (32, 9, 10, 11, 12, 13))
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(LOWER).split()
 
 
-def run_hashes(words: np.ndarray, *sizes: int) -> list[np.ndarray]:
-    """For each size, a hash of every run of that many words, from one hash per word; of the whole text if it has fewer.
-
-    A run's hash is a polynomial in its words' hashes, taken from running sums over the whole text.
-    """
-    n = len(words)
+@cache
+def powers(n: int) -> np.ndarray:
+    """Powers of BASE and, in the second row, of its inverse."""
     factors = np.array([[BASE], [UNBASE]], np.uint64).repeat(n, axis=1)
     factors[:, :1] = 1
-    powers, inverses = np.cumprod(factors, axis=1, dtype=np.uint64)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)))
-    out = []
-    for size in sizes:
-        size = min(size, n)
-        run = (sums[size:] - sums[:n - size + 1])[:n] * inverses[:n - size + 1]
-        run = (run ^ run >> np.uint64(32)) * np.uint64(BASE)
-        out.append(run ^ run >> np.uint64(29))
-    return out
+    return np.cumprod(factors, axis=1, dtype=np.uint64)
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of `values` from start to end: a polynomial in the values, taken from running sums."""
+    up, down = powers(1 << max(len(values), 1 << 16).bit_length())
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[:len(values)], dtype=np.uint64)))
+    run = (sums[ends] - sums[starts]) * down[starts]
+    run = (run ^ run >> np.uint64(32)) * np.uint64(BASE)
+    return run ^ run >> np.uint64(29)
 
 
-def minimizers(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Positions of hashes that are the smallest of some `window` neighbours.
+def word_hashes(texts: pa.Array, block: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word of all texts in a row, and how many words each text has.
+
+    Bytes are hashed in blocks, which bounds memory for texts of any length.
+    """
+    texts = pa.array([], pa.large_binary()) if not len(texts) else texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
+    bounds = bounds - bounds[0]
+    inside = ~SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])))
+    ends = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
+    out, i = np.empty(len(starts), np.uint64), 0
+    while i < len(starts):
+        k = max(i + 1, int(np.searchsorted(ends, starts[i] + block)))
+        out[i:k] = run_hashes(LETTERS[data[starts[i]:ends[k - 1]]], starts[i:k] - starts[i], ends[i:k] - starts[i])
+        i = k
+    return out, np.diff(np.searchsorted(starts, bounds))
+
+
+def minimizers(hashes: np.ndarray, valid: np.ndarray, window: int, blocks: np.ndarray) -> np.ndarray:
+    """Positions of hashes that are the smallest of some `window` neighbours, all of them valid.
 
     Two texts that share a run of window + k - 1 words share one of these. Of equal ones in a row, as a
-    repeated word gives them, the first in every 64 positions is kept.
+    repeated word gives them, the first in each of the `blocks` is kept.
     """
-    width = min(window, len(hashes))
-    if not width:
+    n = len(hashes) - window + 1
+    if n < 1:
         return np.zeros(0, np.int64)
-    low = np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1)
-    padded = np.concatenate((np.zeros(width - 1, np.uint64), low, np.zeros(width - 1, np.uint64)))
-    most = np.lib.stride_tricks.sliding_window_view(padded, width).max(axis=1)
-    at = np.flatnonzero(hashes == most)
-    return at[np.append(True, (np.diff(hashes[at]) != 0) | (np.diff(at // 64) != 0))]
+    low, whole = hashes[:n].copy(), valid[:n].copy()
+    for i in range(1, window):
+        np.minimum(low, hashes[i:n + i], out=low)
+        whole &= valid[i:n + i]
+    low[~whole] = 0
+    most = np.zeros(len(hashes), np.uint64)
+    for i in range(window):
+        np.maximum(most[i:n + i], low, out=most[i:n + i])
+    at = np.flatnonzero((hashes == most) & valid)
+    return at[np.append(True, (np.diff(hashes[at]) != 0) | (np.diff(blocks[at]) != 0))] if len(at) else at
 
 
 def runs(own: np.ndarray, ref: np.ndarray, size: np.ndarray) -> list[tuple[int, int, int]]:
@@ -174,12 +205,28 @@ def _digest(docs: DataFrame):
     return F.xxhash64("doc_id", "text")
 
 
-def seeds_of(text: str | None, long_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of a text and their places; odd ones are long."""
-    words = words_of(text)
-    short, long = run_hashes(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), SEED_WORDS, long_words)
-    places = minimizers(short, WINDOW), minimizers(long if len(words) > long_words else long[:0], LONG_WINDOW)
-    return np.concatenate((short[places[0]] & ~np.uint64(1), long[places[1]] | np.uint64(1))).view(np.int64), np.concatenate(places)
+def seeds_of(texts: pa.Array, long_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of all texts, the text each is from, and its place there in words; odd seeds are long."""
+    words, sizes = word_hashes(texts)
+    last = np.cumsum(sizes)
+    text, out = np.repeat(np.arange(len(sizes)), sizes), []
+    place = np.arange(len(words)) - (last - sizes)[text]
+    blocks = (text << 32) + place // 64
+    for size, window, odd in ((SEED_WORDS, WINDOW, 0), (long_words, LONG_WINDOW, 1)):
+        starts = np.arange(max(0, len(words) - size + 1))
+        hashes = run_hashes(words, starts, starts + size)
+        at = minimizers(hashes, starts + size <= last[text[:len(starts)]], window, blocks)
+        out.append((hashes[at] & ~np.uint64(1) | np.uint64(odd), at))
+    seeds, at = (np.concatenate(x) for x in zip(*out))
+    return seeds.view(np.int64), text[at], place[at]
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = 1 << 20):
+    """A batch in runs of rows whose texts have about `size` bytes together."""
+    total = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    bounds = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(total // size)) + 1, [batch.num_rows])))
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        yield batch.slice(start, end - start)
 
 
 def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
@@ -188,7 +235,8 @@ def _repeated_seeds(docs: DataFrame, min_words: int) -> DataFrame:
 
     def of(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([seeds_of(t.as_py(), long_words)[0] for t in batch.column(0)]))], ["seed"])
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(seeds_of(part.column(0), long_words)[0])], ["seed"])
     return docs.select("text").mapInArrow(of, "seed long").groupBy("seed").count().where("count > 1").select("seed")
 
 
@@ -198,11 +246,10 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
 
     def of(batches):
         for batch in batches:
-            ids, digests, texts = (batch.column(i) for i in range(3))
-            hashes, at = zip(*(seeds_of(t.as_py(), long_words) for t in texts))
-            row = pa.array(np.repeat(np.arange(len(at)), [len(x) for x in at]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hashes)), ids.take(row), digests.take(row),
-                                              pa.array(np.concatenate(at).astype(np.int32))], ["seed", "doc_id", "digest", "at"])
+            for part in slices(batch, "text"):
+                seeds, row, at = seeds_of(part.column("text"), long_words)
+                yield pa.RecordBatch.from_arrays([pa.array(seeds), part.column("doc_id").take(pa.array(row)), part.column("digest").take(pa.array(row)),
+                                                  pa.array(at.astype(np.int32))], ["seed", "doc_id", "digest", "at"])
     return docs.select(F.col("doc_id").cast("long"), _digest(docs).alias("digest"), "text").mapInArrow(
         of, "seed long, doc_id long, digest long, at int")
 
@@ -277,8 +324,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     def verify(batches):
         for batch in batches:
             out = []
-            for row in batch.to_pylist():
-                a, b = (np.fromiter(map(hash, (row[k] or b"").split()), np.int64) for k in ("own", "ref"))
+            sides = []
+            for name in ("own", "ref"):
+                hashes, sizes = word_hashes(batch.column(name))
+                sides.append(np.split(hashes, np.cumsum(sizes)[:-1]))
+            for row, a, b in zip(batch.select(["doc_id", "digest", "origin_id", "anchors"]).to_pylist(), *sides):
                 at_a, at_b = (max(0, row["anchors"][0][k] - MARGIN) // CUT * CUT for k in ("a", "b"))
                 for s, e, rs, re, share in align(a, b, [(x["a"] - at_a, x["b"] - at_b) for x in row["anchors"]], min_words, similarity):
                     out.append({"doc_id": row["doc_id"], "digest": row["digest"], "start": s + at_a, "end": e + at_a, "origin_id": row["origin_id"],

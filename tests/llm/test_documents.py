@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +264,16 @@ def test_document_scores_match_plain_counts(spark, docs):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert abs(r["base_score"] - sum(np.log10((counts[w] + 0.5) / spread) for w in own)) < 1e-6 and r["score"] < 0
     assert suffixtree.score_documents(empty(spark), F.lit(True)).count() == 0
+
+
+def test_seeds_do_not_depend_on_the_texts_beside_them():
+    """Made-up texts: odd, repeated and periodic ones, and one of several blocks."""
+    texts = [None, "", " \t", "One\x0btwo", words(1, 60), words(1, 60), "go " * 200, "go " * 200, words(2, 300_000), words(1, 60).upper() + " "]
+    column = pa.array(texts, pa.string())
+    hashes, sizes = passages.word_hashes(column, block=1000)
+    assert sizes.tolist() == [len(normal(t).split()) for t in texts] and len(set(hashes.tolist())) == len({w for t in texts for w in normal(t).split()})
+    seeds, row, at = passages.seeds_of(column, 45)
+    for i in range(len(texts)):
+        alone = passages.seeds_of(column.slice(i, 1), 45)
+        assert sorted(zip(*(x.tolist() for x in (alone[0], alone[2])))) == sorted(zip(seeds[row == i].tolist(), at[row == i].tolist()))
+    assert set(seeds[row == 4].tolist()) == set(seeds[row == 9].tolist()) and (row == 6).sum() > 3
