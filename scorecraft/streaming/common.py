@@ -7,7 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecraft.sources.storage import exists, publish_parquet
+from scorecraft.sources.storage import exists, is_folder, publish_parquet
+from scorecraft.sources.tables import table_path
+
+
+def table_files(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of the files of table `name`, which is one Parquet file or a folder of them."""
+    path = table_path(base, name)
+    return (path, "*") if is_folder(spark, path) else tuple(path.rsplit("/", 1))
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:

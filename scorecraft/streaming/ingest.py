@@ -18,7 +18,7 @@ from scorecraft import config
 from scorecraft.operators.sample import cohort_condition, loan_rows, vintage_of
 from scorecraft.plans import inputs
 from scorecraft.sources import exists, job_dir, publish_parquet, table_path
-from scorecraft.streaming.common import file_stream, run_until_caught_up
+from scorecraft.streaming.common import file_stream, run_until_caught_up, table_files
 
 COHORT_COLUMNS = [*config.LOAN_COLUMN_NAMES, "vintage"]
 
@@ -65,4 +65,4 @@ def bad_issue_dates(spark: SparkSession, out_root: str) -> int:
 def ingest_loans_incremental(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "loan_book")).select(*config.LOAN_COLUMN_NAMES).schema
     root = job_dir(spark, "cohort_stream", inputs.fingerprint(spark, base, ["loan_book"]))
-    return ingest_stream(spark, base, "loan_book.parquet", root, schema)
+    return ingest_stream(spark, *table_files(spark, base, "loan_book"), root, schema)

@@ -104,3 +104,18 @@ def test_csv_export_ingests_like_parquet(spark, sf0001):
      .option("ignoreTrailingWhiteSpace", False).csv(folder))
     got = ingest_loan_export_csv(spark, folder, fresh_dir(spark, "csv-out"))
     assert compare(got, sf0001, development.INGEST_LOANS_SQL, ["id"], tol=1e-12) > 0
+
+
+def as_folders(spark, base, *grown):
+    """A copy of the tables in which `grown` are folders of several files."""
+    folder = fresh_dir(spark, "tables")
+    for name in ("loan_book", "score_log", "applications", "scorecard_bins", "scorecard_terms", "grade_edges"):
+        rows = spark.read.parquet(f"{base}/{name}.parquet")
+        rows.repartition(3 if name in grown else 1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_ingest_reads_tables_of_several_files(spark, sf0001):
+    from scorecraft.streaming.ingest import ingest_loans_incremental
+    got = ingest_loans_incremental(spark, as_folders(spark, sf0001, "loan_book"))
+    assert compare(got, sf0001, development.INGEST_LOANS_SQL, ["id"]) > 0
