@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scorecraft.plans import inputs
 from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import SCORE_LOG_COLUMNS
-from scorecraft.streaming.common import BucketedState, file_stream, run_until_caught_up
+from scorecraft.streaming.common import BucketedState, file_stream, run_until_caught_up, table_files
 
 KEYS = ["applicant_id", "model_type"]
 EVENT_COLUMNS = ["log_id", "applicant_id", "model_type", "model_version", "pd", "scored_at"]
@@ -97,4 +97,4 @@ def merge_score_events(spark: SparkSession, folder: str, pattern: str, out_root:
 def merge_score_log_stream(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "score_log")).select(*SCORE_LOG_COLUMNS).schema
     root = job_dir(spark, "latest_scores_bucketed", inputs.fingerprint(spark, base, ["score_log"]))
-    return merge_score_events(spark, base, "score_log.parquet", root, schema)
+    return merge_score_events(spark, *table_files(spark, base, "score_log"), root, schema)

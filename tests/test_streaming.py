@@ -119,3 +119,8 @@ def test_ingest_reads_tables_of_several_files(spark, sf0001):
     from scorecraft.streaming.ingest import ingest_loans_incremental
     got = ingest_loans_incremental(spark, as_folders(spark, sf0001, "loan_book"))
     assert compare(got, sf0001, development.INGEST_LOANS_SQL, ["id"]) > 0
+
+
+def test_score_merge_reads_tables_of_several_files(spark, sf0001):
+    got = serving.latest_scores_merge(spark, as_folders(spark, sf0001, "score_log"))
+    assert compare(got, sf0001, serving.LATEST_SCORES_MERGE_SQL, ["applicant_id", "model_type"]) > 0
