@@ -18,7 +18,7 @@ from scorecraft.plans import inputs
 from scorecraft.plans.serving import DRIFT_VARIABLES
 from scorecraft.sources import exists, job_dir, publish_parquet, table_path
 from scorecraft.sources.tables import APPLICATION_COLUMNS
-from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up
+from scorecraft.streaming.common import VersionedTable, file_stream, run_until_caught_up, table_files
 
 RESULT_COLUMNS = ["request_id", "valid", "errors", "warnings", "score", "pd", "grade", "reasons", "model_version"]
 
@@ -110,4 +110,4 @@ def drift_stream(spark: SparkSession, folder: str, pattern: str, out_root: str,
 def monitor_drift_stream(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "applications")).select(*APPLICATION_COLUMNS).schema
     root = job_dir(spark, "drift_stream", inputs.fingerprint(spark, base, ["applications", "loan_book"]))
-    return drift_stream(spark, base, "applications.parquet", root, inputs.train_split(spark, base), schema)
+    return drift_stream(spark, *table_files(spark, base, "applications"), root, inputs.train_split(spark, base), schema)

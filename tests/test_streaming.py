@@ -124,3 +124,9 @@ def test_ingest_reads_tables_of_several_files(spark, sf0001):
 def test_score_merge_reads_tables_of_several_files(spark, sf0001):
     got = serving.latest_scores_merge(spark, as_folders(spark, sf0001, "score_log"))
     assert compare(got, sf0001, serving.LATEST_SCORES_MERGE_SQL, ["applicant_id", "model_type"]) > 0
+
+
+def test_drift_reads_tables_of_several_files(spark, sf0001):
+    from scorecraft.streaming.applications import monitor_drift_stream
+    got = monitor_drift_stream(spark, as_folders(spark, sf0001, "applications"))
+    assert compare(got, sf0001, serving.MONITOR_DRIFT_SQL, ["month", "variable"]) > 0
