@@ -60,7 +60,7 @@ def score_application_stream(spark: SparkSession, base: str) -> DataFrame:
     schema = spark.read.parquet(table_path(base, "applications")).select(*APPLICATION_COLUMNS).schema
     root = job_dir(spark, "application_scores", inputs.fingerprint(
         spark, base, ["applications", "scorecard_bins", "scorecard_terms", "grade_edges"]))
-    return score_stream(spark, base, "applications.parquet", f"{root}/scores", f"{root}/checkpoint",
+    return score_stream(spark, *table_files(spark, base, "applications"), f"{root}/scores", f"{root}/checkpoint",
                         inputs.scorecard(spark, base), inputs.grade_scales(spark, base), schema)
 
 

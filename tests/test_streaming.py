@@ -130,3 +130,9 @@ def test_drift_reads_tables_of_several_files(spark, sf0001):
     from scorecraft.streaming.applications import monitor_drift_stream
     got = monitor_drift_stream(spark, as_folders(spark, sf0001, "applications"))
     assert compare(got, sf0001, serving.MONITOR_DRIFT_SQL, ["month", "variable"]) > 0
+
+
+def test_scoring_reads_tables_of_several_files(spark, sf0001):
+    from scorecraft.streaming.applications import score_application_stream
+    got = score_application_stream(spark, as_folders(spark, sf0001, "applications"))
+    assert compare(got, sf0001, serving.SCORE_APPLICANTS_SQL, ["request_id"]) > 0
