@@ -99,6 +99,15 @@ def test_path_attributions_match_all_subsets(rows):
                 assert got[row, j] == pytest.approx(want, abs=1e-12)
 
 
+def test_leaves_are_worked_out_once_for_all_batches(monkeypatch):
+    calls, work_out = [], treepaths.leaf_attributions
+    monkeypatch.setattr(treepaths, "leaf_attributions", lambda *a: calls.append(1) or work_out(*a))
+    nodes = random_tree(np.random.default_rng(7), 4, 3)
+    paths, sides = treepaths.leaf_paths(nodes), np.ones((len(nodes), 50), bool)
+    first, second = (treepaths.attributions(paths, lambda node: sides[node], 50, 3)[0] for _ in range(2))
+    assert len(calls) == len(paths) > 1 and (first == second).all()
+
+
 def leaf_of(nodes: dict, request) -> float:
     """Value of the leaf that a request reaches, step by step."""
     place = 1
