@@ -56,6 +56,13 @@ def test_tuning_is_repeatable(spark):
     assert [r["valid_log_loss"] for r in a.collect()] == [r["valid_log_loss"] for r in b.collect()]
 
 
+def test_every_task_has_train_and_valid_rows(spark):
+    rows = trees.with_held_out(spark.range(4000), spark.range(2000), rows_per_task=2000)
+    counts = {(r["task"], r["held_out"]): r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task"), "held_out").count().collect()}
+    assert len(counts) == 8 and sum(counts.values()) == 6000
+    assert all(900 < n < 1100 if not held_out else 400 < n < 600 for (_, held_out), n in counts.items())
+
+
 def random_tree(rng, depth: int, variables: int) -> list:
     """Nodes of a made-up tree that splits on the same few variables again and again."""
     nodes = []
