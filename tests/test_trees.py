@@ -56,6 +56,16 @@ def test_tuning_is_repeatable(spark):
     assert [r["valid_log_loss"] for r in a.collect()] == [r["valid_log_loss"] for r in b.collect()]
 
 
+def test_fewer_trials_run_at_a_time_on_more_rows(spark, monkeypatch):
+    pools, pool = [], trees.ThreadPoolExecutor
+    monkeypatch.setattr(trees, "ThreadPoolExecutor", lambda n: pools.append(n) or pool(n))
+    monkeypatch.setattr(trees, "sample_params", lambda rng: {"maxDepth": 2, "stepSize": 0.1, "minInstancesPerNode": 5, "maxIter": 2})
+    data = made_up_loans(spark, n=100)
+    for rows_at_once in (100, 650, 10_000):
+        assert trees.tune(data, data, n_trials=3, rows_at_once=rows_at_once)[1].count() == 3
+    assert pools == [1, 3, 8]
+
+
 def test_every_task_has_train_and_valid_rows(spark):
     rows = trees.with_held_out(spark.range(4000), spark.range(2000), rows_per_task=2000)
     counts = {(r["task"], r["held_out"]): r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task"), "held_out").count().collect()}
