@@ -125,6 +125,14 @@ def test_leaves_are_worked_out_once_for_all_batches(monkeypatch):
     assert len(calls) == len(paths) > 1 and (first == second).all()
 
 
+def test_trees_score_dense_features(spark):
+    data = made_up_loans(spark, n=200)
+    model = trees.pipeline({"maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 5, "maxIter": 5}, seed=1).fit(data)
+    own = {r["id"]: r["probability"][1] for r in model.transform(data).collect()}
+    scored = trees.raw_pd(model, data).collect()
+    assert {type(r["features"]).__name__ for r in scored} == {"DenseVector"} and {r["id"]: r["raw_pd"] for r in scored} == own
+
+
 def leaf_of(nodes: dict, request) -> float:
     """Value of the leaf that a request reaches, step by step."""
     place = 1
