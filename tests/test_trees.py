@@ -92,7 +92,7 @@ def random_tree(rng, depth: int, variables: int) -> list:
     return nodes
 
 
-@pytest.mark.parametrize("rows", [3, 200])
+@pytest.mark.parametrize("rows", [3, 200, 3000])
 def test_path_attributions_match_all_subsets(rows):
     rng, m = np.random.default_rng(7), 5
     for depth in (0, 1, 4, 7):
@@ -125,6 +125,16 @@ def test_leaves_are_worked_out_once_for_all_batches(monkeypatch):
     assert len(calls) == len(paths) > 1 and (first == second).all()
 
 
+def test_leaves_under_one_node_are_looked_up_together():
+    nodes = random_tree(np.random.default_rng(2), 7, 5)
+    paths, sides = treepaths.leaf_paths(nodes), np.random.default_rng(4).integers(0, 2, (len(nodes), 2000)).astype(bool)
+    assert sum(len(b.leaves) for b in paths.branches) == len(paths) > 3 * len(paths.branches)
+    many, _ = treepaths.attributions(paths, lambda node: sides[node], 2000, 5)
+    few = [treepaths.attributions(paths, lambda node: sides[node, i:i + 20], 20, 5)[0] for i in range(0, 2000, 20)]
+    assert many == pytest.approx(np.concatenate(few), abs=1e-12)
+    assert treepaths.attributions(treepaths.leaf_paths(nodes[-1:]), None, 0, 5)[0].shape == (0, 5)
+
+
 def test_trees_score_dense_features(spark):
     data = made_up_loans(spark, n=200)
     model = trees.pipeline({"maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 5, "maxIter": 5}, seed=1).fit(data)
